@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -37,6 +37,33 @@ def normalise(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: Counter, extra: Counter):
+    """Match rows whose only differences are float rounding noise (sums in another order)."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same(spark_df, data_dir: str, sql: str, columns=None):
     cols, expected = duckdb_rows(data_dir, sql)
     got_cols = spark_df.columns
@@ -47,6 +74,8 @@ def assert_same(spark_df, data_dir: str, sql: str, columns=None):
     e, g = normalise(expected), normalise(got)
     missing = e - g
     extra = g - e
+    if missing and extra:
+        missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{len(expected)} expected, {len(got)} got; missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}"
     )
