@@ -28,6 +28,8 @@ PRICE_CASES = [
     ("₹ ५००", 500.0),
     ("₹ 50 m²", None),
     ("٣.١٤١٥", 3.14),
+    ("5\uffff0 / Kg", 50.0),
+    ("①0", None),
 ]
 
 

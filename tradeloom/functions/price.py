@@ -18,8 +18,9 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Character that marks a kept digit which is not a decimal digit; it makes the numeric cast fail.
-_NOT_DECIMAL = "x"
+# Character that marks a kept digit which is not a decimal digit (a superscript, say); it makes the numeric cast
+# fail. It is a Unicode noncharacter, and any occurrence of it in the input is deleted before marking.
+_NOT_DECIMAL = "\uffff"
 
 
 @lru_cache(maxsize=1)
@@ -53,11 +54,16 @@ def _col(c) -> Column:
 
 
 def price_digits(c) -> Column:
-    """The kept characters before the first ``/``, with decimal digits of any script mapped to ASCII."""
-    body, src, dst = _digit_tables()
+    """The kept characters before the first ``/``, with decimal digits of any script mapped to ASCII.
+
+    One ``translate`` pass (a per-character table lookup) maps every non-ASCII digit: decimal digits to their ASCII
+    value, other digits to the marker, and deletes markers already present; a regular expression over a four-item
+    ASCII class then drops everything else.
+    """
+    _, src, dst = _digit_tables()
     head = F.substring_index(_col(c), "/", 1)
-    kept = F.regexp_replace(head, f"[^{body}.]", "")
-    return F.translate(kept, src, dst)
+    mapped = F.translate(head, src + _NOT_DECIMAL, dst)
+    return F.regexp_replace(mapped, f"[^0-9.{_NOT_DECIMAL}]", "")
 
 
 def _round2(value: Column, text: Column) -> Column:
@@ -92,9 +98,11 @@ def price_unit(c) -> Column:
 
 
 def duckdb_price_digits(expr: str) -> str:
+    """Keep the digit characters and dots (one explicit class of every Unicode digit), then map them to ASCII."""
     body, src, dst = _digit_tables()
     head = f"split_part({expr}, '/', 1)"
-    return f"translate(regexp_replace({head}, '[^{body}.]', '', 'g'), '{src}', '{dst}')"
+    dst_sql = dst.replace(_NOT_DECIMAL, "x")
+    return f"translate(regexp_replace({head}, '[^{body}.]', '', 'g'), '{src}', '{dst_sql}')"
 
 
 def duckdb_parse_price(expr: str) -> str:
