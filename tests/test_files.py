@@ -129,3 +129,25 @@ def test_upsert_is_idempotent_and_keeps_old_rows(spark, folder):
     assert [(r.product, r.sub_sub_categories, r.tags, r.loaded_at) for r in rows] == [
         ("P", "a, b", 2, when), ("Q", "b", 1, dt.datetime(2026, 10, 1)), ("R", "", 0, when)
     ]
+
+
+def test_history_merge_is_idempotent_per_run(spark):
+    import datetime as dt
+
+    from tradeloom.operators.history import HISTORY, merge_run
+
+    key = "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING"
+    d1, d2, d3 = dt.date(2026, 11, 2), dt.date(2026, 11, 4), dt.date(2026, 11, 6)
+    runs = {
+        d1: [("C", "S", "P", 1.0, None, "a"), (None, "S", "Q", 2.0, "/q", "")],
+        d2: [("C", "S", "P", 1.0, None, "a, b")],
+        d3: [("C", "S", "P", 1.0, None, "a, b"), (None, "S", "Q", 2.0, "/q", "x")],
+    }
+    history = spark.createDataFrame([], struct(HISTORY))
+    for run in (d1, d2, d3):
+        batch = spark.createDataFrame(runs[run], key)
+        history = merge_run(history, batch, run)
+        again = merge_run(history, batch, run)
+        assert sorted(map(repr, again.collect())) == sorted(map(repr, history.collect()))
+    got = sorted((r.product, r.sub_sub_categories, r.valid_from, r.valid_to) for r in history.collect())
+    assert got == [("P", "a", d1, d2), ("P", "a, b", d2, None), ("Q", "", d1, d3), ("Q", "x", d3, None)]

@@ -9,7 +9,8 @@ from tradeloom.functions.price import parse_price
 from tradeloom.functions.text import trim_spaces
 from tradeloom.operators.products import build_products, priced_listings as _priced, register_products
 from tradeloom.plans import _sql
-from tradeloom.schemas import PRODUCT_KEY
+from tradeloom.schemas import PRODUCT_KEY, struct
+from tradeloom.session import scratch_path
 from tradeloom.sources.tables import read_table
 
 
@@ -142,29 +143,48 @@ def _priced_with_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slowly changing history of each product's leaf list across crawl runs.
-
-    Per (product key, run) the leaf list is built as the product job does; a new version opens whenever a run shows
-    a list different from the previous run in which the key appeared, and closes at the next such change. Runs
-    without the key change nothing. Two window passes over (key, run) rows, partitioned by the product key.
-    """
-    per_run = (
+def run_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (product key, run): the product's sorted leaf list in that run, built as the product job does."""
+    return (
         _priced_with_run(spark, data_dir)
         .groupBy(*PRODUCT_KEY, "run")
         .agg(F.collect_set("sub_sub_category").alias("_leaves"))
         .withColumn("sub_sub_categories", F.array_join(F.array_sort("_leaves"), ", "))
         .drop("_leaves")
     )
-    by_key = Window.partitionBy(*PRODUCT_KEY).orderBy("run")
-    starts = (
-        per_run.withColumn("_prev", F.lag("sub_sub_categories").over(by_key))
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("sub_sub_categories")))
-    )
-    return starts.select(
-        *PRODUCT_KEY, "sub_sub_categories", F.col("run").alias("valid_from"),
-        F.lead("run").over(by_key).alias("valid_to"),
-    )
+
+
+def product_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """History of each product's leaf list across crawl runs, merged run by run in date order into a versioned
+    history table; runs already merged are skipped, so re-running the job changes nothing.
+
+    Per-run products are staged once, partitioned by run, so each merge reads only its run's folder. The list of
+    runs (crawl dates) is the only thing brought to the driver; each merge is a join of one run's products with the
+    open versions.
+    """
+    from tradeloom.operators.history import HISTORY, merge_run
+    from tradeloom.sources.versioned import read_current, write_version
+
+    table = table_dir or scratch_path(spark, "product-history")
+    staged = scratch_path(spark, "product-runs")
+    run_products(spark, data_dir).write.partitionBy("run").parquet(staged)
+    per_run = spark.read.schema(struct(
+        "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
+        "run DATE")).parquet(staged)
+    runs = [r.run for r in per_run.select("run").distinct().orderBy("run").collect() if r.run is not None]
+    done = read_current(spark, table + "/runs", "run DATE")
+    merged_runs = {r.run for r in done.collect()} if done is not None else set()
+    for run in runs:
+        if merged_runs and run <= max(merged_runs):
+            continue
+        history = read_current(spark, table + "/versions", struct(HISTORY))
+        if history is None:
+            history = spark.createDataFrame([], struct(HISTORY))
+        write_version(merge_run(history, per_run.filter(F.col("run") == F.lit(run)), run), table + "/versions")
+        merged_runs.add(run)
+        write_version(spark.createDataFrame([(r,) for r in sorted(merged_runs)], "run DATE"), table + "/runs")
+    history = read_current(spark, table + "/versions", struct(HISTORY))
+    return history if history is not None else spark.createDataFrame([], struct(HISTORY))
 
 
 PRODUCT_HISTORY_SQL = f"""WITH {_sql.PRICED},
