@@ -17,7 +17,7 @@ from tradeloom.sources.tables import read_table
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_feed")
+    return read_table(spark, data_dir, "listing_feed", spread=True)
 
 
 def distinct_priced(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, columns=None, spread: bool = False) -> DataFrame:
     """Read one stored table with its declared schema; ``columns`` narrows the scan early.
 
     Parquet column pruning and filter pushdown happen in Catalyst, so later ``select``/``filter`` calls still reach
-    the scan; narrowing here only keeps wide columns (page bodies) out of plans that never need them.
+    the scan; narrowing here only keeps wide columns (page bodies) out of plans that never need them. With
+    ``spread``, a table stored in fewer splits than the cluster has cores is dealt out evenly (see
+    :func:`spread_small`).
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
@@ -24,4 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     df = reader.parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    return df
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Deal rows out round-robin when the scan has fewer partitions than the default parallelism.
+
+    A table written as one file with one row group is read by a single task however many cores there are, which
+    serialises CPU-heavy work such as price parsing and page extraction. Large tables are stored in many splits
+    and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
