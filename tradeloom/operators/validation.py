@@ -35,6 +35,11 @@ def reject_reason(required=DEFAULT_REQUIRED, price_value: str = "price_value"):
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def enforce_schema(df: DataFrame, schema: StructType, required=DEFAULT_REQUIRED) -> DataFrame:
+    """Conform rows to a declared schema and label those failing a required-field or price check."""
+    return label_listings(df, schema, required)
+
+
 def label_listings(df: DataFrame, schema: StructType, required=DEFAULT_REQUIRED) -> DataFrame:
     """Conform to ``schema`` and add ``price_value`` and ``reject_reason``; one output row per input row."""
     conformed = conform(df, schema)

@@ -40,3 +40,11 @@ def spread_small(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Stored pages (``url``, ``html``) from parquet or JSON files, with a declared schema; other columns of the
+    files are not read."""
+    from tradeloom.schemas import PAGES
+
+    return spark.read.format(fmt).schema(PAGES).load(path).select("url", "html")
