@@ -82,3 +82,13 @@ def test_near_duplicates_group_reordered_and_padded_names(spark, tmp_path):
     df.write.parquet(os.path.join(folder, "listing_feed.parquet"))
     got = sorted((r.sub_category, r.product, r.variants) for r in near_duplicate_products(spark, folder).collect())
     assert got == [("S", "  saw steel 5 MM ", 2), ("S", "Steel Saw 5 mm", 2)]
+
+
+def test_review_sample_is_reproducible(spark, data_root):
+    from tradeloom.plans.estimates import review_sample
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    first = sorted(map(repr, review_sample(spark, data_dir, seed=3).collect()))
+    second = sorted(map(repr, review_sample(spark, data_dir, seed=3).collect()))
+    other = sorted(map(repr, review_sample(spark, data_dir, seed=4).collect()))
+    assert first == second and first != other

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.text import trim_spaces
 from tradeloom.operators.graph import connected_components
+from tradeloom.session import cut_lineage
 from tradeloom.sources.tables import read_table
 
 
@@ -75,7 +76,8 @@ def leaf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     model = train(training)
     todo = rows.filter(~F.col("_labelled")).withColumn("_id", F.monotonically_increasing_id())
-    todo = todo.select("_id", "category", "sub_category", "product", "url")
+    # Row ids are fixed by writing the rows once, since they are read by two branches of the plan.
+    todo = cut_lineage(todo.select("_id", "category", "sub_category", "product", "url"))
     pred = predict(model, todo, "_id")
     return todo.join(pred, "_id").select("category", "sub_category", "product", "url", "predicted_leaf", "confidence")
 
@@ -88,7 +90,7 @@ def leaf_classifier_accuracy(spark: SparkSession, data_dir: str, holdout: float
     rows = _labelled(spark, data_dir).filter("_labelled").select(
         "category", "sub_category", "sub_sub_category", "product", "url").distinct()
     bucket = (F.abs(F.xxhash64(F.lit(seed), "product", "url")) % 1000) / 1000.0
-    rows = rows.withColumn("_test", bucket < holdout).withColumn("_id", F.monotonically_increasing_id())
+    rows = cut_lineage(rows.withColumn("_test", bucket < holdout).withColumn("_id", F.monotonically_increasing_id()))
     model = train(rows.filter(~F.col("_test")))
     test = rows.filter("_test")
     pred = predict(model, test.select("_id", "category", "sub_category", "product", "url"), "_id")
