@@ -106,3 +106,24 @@ def test_embedded_state(spark):
         ("ok", 2, "Jigsaw", None, "7", "https://shop.example/leaf/jigsaw.html"),
         ("ok", 3, "Orphan", None, None, None),
     ]
+
+
+def test_shared_web_pages_parse_without_errors(spark, data_root):
+    """Pages with unclosed tags, markup inside scripts and truncated endings: the default container is absent
+    everywhere, and a ``nav`` container yields its linked list items."""
+    import os
+
+    import duckdb
+
+    path = os.path.join(data_root, "sf0.01", "pages.parquet")
+    pages = spark.read.parquet(path).select("url", "html")
+    summary = category_page_rows(pages).filter(F.col("position") == 0)
+    statuses = {r.status for r in summary.select("status").distinct().collect()}
+    assert statuses <= {"no_container", "no_heading"} and summary.count() == pages.count()
+    nav = category_page_rows(pages, container_tag="nav", container_class=None).filter(F.col("position") > 0)
+    rows = nav.collect()
+    assert rows and all(r.sub_category_url for r in rows)
+    expected = 0
+    for url, html in duckdb.connect().execute(f"SELECT url, html FROM '{path}'").fetchall():
+        expected += len(category_items(html, url, container_tag="nav", container_class=None)[2])
+    assert len(rows) == expected

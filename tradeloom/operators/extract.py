@@ -51,13 +51,14 @@ def _under(el: Element, tag: str, stop: Element) -> bool:
 # -- category pages ------------------------------------------------------------------------------------------------
 
 def category_items(html: str | None, base: str | None, heading: str = "h1", container_tag: str = "div",
-                   container_class: str = "mid"):
-    """(status, category, [(sub_category, resolved url)]) for one category page."""
+                   container_class: str | None = "mid"):
+    """(status, category, [(sub_category, resolved url)]) for one category page. The container is the first
+    ``container_tag`` element carrying the class token ``container_class`` (any such element when it is None)."""
     root = parse(html or "")
     h = root.find(lambda e: e.tag == heading)
     if h is None:
         return "no_heading", None, []
-    box = root.find(lambda e: e.tag == container_tag and container_class in e.classes())
+    box = root.find(lambda e: e.tag == container_tag and (container_class is None or container_class in e.classes()))
     if box is None:
         return "no_container", stripped_join(h), []
     items = []
@@ -79,7 +80,7 @@ CATEGORY_ROWS = (
 
 
 def category_page_rows(pages: DataFrame, keys=("url",), heading: str = "h1", container_tag: str = "div",
-                       container_class: str = "mid") -> DataFrame:
+                       container_class: str | None = "mid") -> DataFrame:
     """Parse category pages. Per page one summary row (``position`` 0, with status and record count) and one row
     per sub-category link (``position`` 1..n), all carrying the page's key columns."""
     keys = list(keys)
