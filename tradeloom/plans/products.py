@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.price import parse_price
+from tradeloom.functions.runs import run_date
 from tradeloom.functions.text import trim_spaces
 from tradeloom.operators.products import build_products, priced_listings as _priced, register_products
 from tradeloom.plans import _sql
@@ -128,11 +129,6 @@ WHERE o.present IS NULL OR n.present IS NULL
    OR n.sub_sub_categories IS DISTINCT FROM o.sub_sub_categories OR n.tags IS DISTINCT FROM o.tags"""
 
 
-def run_date(col: str = "feed_file"):
-    """The crawl run of a landed batch file: the date after ``run=`` in its path."""
-    return F.try_to_date(F.regexp_extract(col, r"run=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
-
-
 def _priced_with_run(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _listings(spark, data_dir)
     return (
