@@ -151,3 +151,19 @@ def test_history_merge_is_idempotent_per_run(spark):
         assert sorted(map(repr, again.collect())) == sorted(map(repr, history.collect()))
     got = sorted((r.product, r.sub_sub_categories, r.valid_from, r.valid_to) for r in history.collect())
     assert got == [("P", "a", d1, d2), ("P", "a, b", d2, None), ("Q", "", d1, d3), ("Q", "x", d3, None)]
+
+
+def test_partitioned_batches_keep_every_keyed_row_for_random_keys(spark, tmp_path):
+    import random
+
+    rnd = random.Random(9)
+    alphabet = ["a", "B", " ", "-", "&", "7", "दवा", "_", "\t", ""]
+    keys = [None if rnd.random() < 0.1 else "".join(rnd.choice(alphabet) for _ in range(rnd.randrange(4)))
+            for _ in range(400)]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "sub_category STRING, n INT")
+    target = write_partitioned(df, str(tmp_path), "sub_category")
+    back = spark.read.schema("sub_category STRING, n INT, slug STRING").json(target)
+    assert sorted(r.n for r in back.collect()) == [i for i, k in enumerate(keys) if k is not None]
+    assert all(r.sub_category == keys[r.n] for r in back.collect())
+    manifest = batch_manifest(back, "sub_category").collect()
+    assert sum(r.rows for r in manifest) == sum(1 for k in keys if k is not None)

@@ -92,3 +92,16 @@ def test_review_sample_is_reproducible(spark, data_root):
     second = sorted(map(repr, review_sample(spark, data_dir, seed=3).collect()))
     other = sorted(map(repr, review_sample(spark, data_dir, seed=4).collect()))
     assert first == second and first != other
+
+
+def test_components_on_a_long_chain_and_isolated_nodes(spark):
+    from tradeloom.operators.graph import connected_components
+
+    n = 300
+    names = [f"u{i:04d}" for i in range(n)]
+    # links u(i) - u(i+1) through group g(i); reversed so the smallest label starts far from most nodes
+    links = [(names[i], f"g{i}") for i in range(n - 1)] + [(names[i + 1], f"g{i}") for i in range(n - 1)]
+    nodes = spark.createDataFrame([(x,) for x in reversed(names)] + [("lonely",)], "url STRING")
+    memberships = spark.createDataFrame(links, "url STRING, grp STRING")
+    got = {r.url: r.component for r in connected_components(nodes, memberships, "url", ["grp"]).collect()}
+    assert got == {**{x: "u0000" for x in names}, "lonely": "lonely"}
