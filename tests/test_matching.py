@@ -105,3 +105,16 @@ def test_components_on_a_long_chain_and_isolated_nodes(spark):
     memberships = spark.createDataFrame(links, "url STRING, grp STRING")
     got = {r.url: r.component for r in connected_components(nodes, memberships, "url", ["grp"]).collect()}
     assert got == {**{x: "u0000" for x in names}, "lonely": "lonely"}
+
+
+def test_stratified_sample_sizes_and_shortfall(spark):
+    from pyspark.sql import functions as F
+
+    from tradeloom.operators.sketches import stratified_sample
+
+    rows = [("hot", i) for i in range(20000)] + [("mid", i) for i in range(250)] + [(None, 1), ("one", 2)]
+    df = spark.createDataFrame(rows, "s STRING, v INT")
+    got = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 0.01, 5).groupBy("s").count().collect()}
+    assert got == {"hot": 200, "mid": 3, None: 1, "one": 1}  # round half up: 2.5 -> 3
+    everything = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 1.0, 5).groupBy("s").count().collect()}
+    assert everything == {"hot": 20000, "mid": 250, None: 1, "one": 1}
