@@ -178,24 +178,24 @@ FROM {_SQL_FETCH} WHERE {SQL_USABLE} GROUP BY url"""
 def page_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable fetches whose body differs from the previous usable fetch of the same URL.
 
-    Bodies are compared by SHA-256 and length computed in the scan stage, so the window shuffles narrow rows.
+    Bodies are compared by SHA-256 and length computed in the scan stage, so only narrow rows move. A URL's
+    fetches are ordered hour by hour (see :func:`tradeloom.operators.sequences.with_previous`), so a URL fetched
+    far more often than others does not end up ordered in a single task.
     """
+    from tradeloom.operators.sequences import with_previous
+
     rows = distinct_attempts(
         usable_pages(_fetch_log(spark, data_dir)).select(
             "request_id", "attempt", "url", "fetched_at",
-            F.sha2("html", 256).alias("_digest"), F.length("html").alias("_len"),
+            F.sha2("html", 256).alias("digest"), F.length("html").alias("size"),
         )
     )
-    w = Window.partitionBy("url").orderBy("fetched_at", "request_id", "attempt")
+    seq = with_previous(rows, ["url"], ["fetched_at", "request_id", "attempt"],
+                        F.date_trunc("hour", "fetched_at"), ["fetched_at", "digest", "size"])
     return (
-        rows.select(
-            "request_id", "attempt", "url", "fetched_at",
-            F.lag("fetched_at").over(w).alias("previous_fetched_at"),
-            F.lag("_digest").over(w).alias("_prev_digest"), "_digest",
-            (F.col("_len") - F.lag("_len").over(w)).cast("int").alias("size_change"),
-        )
-        .filter(F.col("_prev_digest").isNotNull() & (F.col("_prev_digest") != F.col("_digest")))
-        .select("request_id", "attempt", "url", "fetched_at", "previous_fetched_at", "size_change")
+        seq.filter(F.col("previous_digest").isNotNull() & (F.col("previous_digest") != F.col("digest")))
+        .select("request_id", "attempt", "url", "fetched_at", "previous_fetched_at",
+                (F.col("size") - F.col("previous_size")).cast("int").alias("size_change"))
     )
 
 
