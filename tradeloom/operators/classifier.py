@@ -1,6 +1,6 @@
 """Assign a leaf category to a product name: multinomial naive Bayes over name tokens, per sub-category.
 
-The model is a table, not an object on the driver: token counts per (category, sub_category, leaf, token), and
+The model is a table, not an object on the Spark driver: token counts per (category, sub_category, leaf, token), and
 per leaf its listing count and token total. Prediction joins a listing's tokens to the counts of its own
 sub-category, so only leaves that share a token with the name are scored (a sub-category's most frequent leaf
 stands in when none does), and the best leaf is picked with an aggregate. Everything is joins and aggregates, so
