@@ -155,8 +155,8 @@ def product_history(spark: SparkSession, data_dir: str, table_dir: str | None =
     history table; runs already merged are skipped, so re-running the job changes nothing.
 
     Per-run products are staged once, partitioned by run, so each merge reads only its run's folder. The list of
-    runs (crawl dates) is the only thing brought to the Spark driver; each merge is a join of one run's products with the
-    open versions.
+    runs (crawl dates) is the only thing brought to the Spark driver; each merge is a join of one run's products
+    with the open versions.
     """
     from tradeloom.operators.history import HISTORY, merge_run
     from tradeloom.sources.versioned import read_current, write_version
