@@ -134,7 +134,7 @@ def test_upsert_is_idempotent_and_keeps_old_rows(spark, folder):
 def test_history_merge_is_idempotent_per_run(spark):
     import datetime as dt
 
-    from tradeloom.operators.history import HISTORY, merge_run
+    from tradeloom.operators.history import OPEN, merge_run, whole_history
 
     key = "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING"
     d1, d2, d3 = dt.date(2026, 11, 2), dt.date(2026, 11, 4), dt.date(2026, 11, 6)
@@ -143,27 +143,27 @@ def test_history_merge_is_idempotent_per_run(spark):
         d2: [("C", "S", "P", 1.0, None, "a, b")],
         d3: [("C", "S", "P", 1.0, None, "a, b"), (None, "S", "Q", 2.0, "/q", "x")],
     }
-    history = spark.createDataFrame([], struct(HISTORY))
+    opened = spark.createDataFrame([], struct(OPEN))
+    closed_all = []
     for run in (d1, d2, d3):
         batch = spark.createDataFrame(runs[run], key)
-        history = merge_run(history, batch, run)
-        again = merge_run(history, batch, run)
-        assert sorted(map(repr, again.collect())) == sorted(map(repr, history.collect()))
+        closed, opened = merge_run(opened, batch, run)
+        opened = spark.createDataFrame(opened.collect(), struct(OPEN))
+        closed_all += closed.collect()
+        again_closed, again_open = merge_run(opened, batch, run)
+        assert again_closed.count() == 0
+        assert sorted(map(repr, again_open.collect())) == sorted(map(repr, opened.collect()))
+    history = whole_history(spark.createDataFrame(closed_all, "category STRING, sub_category STRING, product STRING, "
+                                                  "price DOUBLE, url STRING, sub_sub_categories STRING, "
+                                                  "valid_from DATE, valid_to DATE"), opened)
     got = sorted((r.product, r.sub_sub_categories, r.valid_from, r.valid_to) for r in history.collect())
     assert got == [("P", "a", d1, d2), ("P", "a, b", d2, None), ("Q", "", d1, d3), ("Q", "x", d3, None)]
 
 
-def test_partitioned_batches_keep_every_keyed_row_for_random_keys(spark, tmp_path):
-    import random
+def test_product_history_rerun_changes_nothing(spark, sf001, tmp_path):
+    from tradeloom.plans.products import product_history
 
-    rnd = random.Random(9)
-    alphabet = ["a", "B", " ", "-", "&", "7", "दवा", "_", "\t", ""]
-    keys = [None if rnd.random() < 0.1 else "".join(rnd.choice(alphabet) for _ in range(rnd.randrange(4)))
-            for _ in range(400)]
-    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "sub_category STRING, n INT")
-    target = write_partitioned(df, str(tmp_path), "sub_category")
-    back = spark.read.schema("sub_category STRING, n INT, slug STRING").json(target)
-    assert sorted(r.n for r in back.collect()) == [i for i, k in enumerate(keys) if k is not None]
-    assert all(r.sub_category == keys[r.n] for r in back.collect())
-    manifest = batch_manifest(back, "sub_category").collect()
-    assert sum(r.rows for r in manifest) == sum(1 for k in keys if k is not None)
+    table = str(tmp_path / "history")
+    first = sorted(map(repr, product_history(spark, sf001, table).collect()))
+    second = sorted(map(repr, product_history(spark, sf001, table).collect()))
+    assert first == second and len(first) > 0

@@ -1,4 +1,9 @@
-"""Versioned history (slowly changing dimension, type 2) of each product's leaf list across crawl runs."""
+"""Versioned history (slowly changing dimension, type 2) of each product's leaf list across crawl runs.
+
+History splits into closed versions, which never change again, and open versions (``valid_to`` null), at most one
+per product key. Merging a run only touches the open versions: it closes those whose leaf list the run changes and
+opens new ones, so the cost of a run grows with the open set and the run, not with the whole history.
+"""
 
 from __future__ import annotations
 
@@ -11,38 +16,43 @@ HISTORY = (
     "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
     "valid_from DATE, valid_to DATE"
 )
+OPEN = (
+    "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
+    "valid_from DATE"
+)
 
 
-def merge_run(history: DataFrame, run_products: DataFrame, run) -> DataFrame:
-    """Merge one run's products (key + ``sub_sub_categories``) into ``history``.
+def merge_run(open_versions: DataFrame, run_products: DataFrame, run) -> tuple[DataFrame, DataFrame]:
+    """Merge one run's products (key + ``sub_sub_categories``) into the open versions.
 
-    A key whose open version (``valid_to`` null) has another leaf list is closed at ``run`` and a new version opens
-    at ``run``; a key seen for the first time opens a version; keys not in the run are untouched. Runs must be
-    merged in date order; merging the same run again changes nothing.
+    Returns ``(closed, opened)``: the versions this run closes (``valid_to`` = run) and the open versions after
+    the run. A key whose open version has another leaf list is closed and reopened at ``run``; a new key opens at
+    ``run``; keys not in the run keep their open version. Runs must be merged in date order; merging the same run
+    again closes nothing and leaves the open versions as they are.
     """
     run_col = F.lit(run).cast("date")
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_ = history.filter(F.col("valid_to").isNull()).alias("o")
-    new = run_products.select(*PRODUCT_KEY, F.col("sub_sub_categories").alias("_leaves"),
-                              F.lit(True).alias("_seen")).alias("n")
+    o = open_versions.select(*PRODUCT_KEY, "sub_sub_categories", "valid_from").alias("o")
+    n = run_products.select(*PRODUCT_KEY, F.col("sub_sub_categories").alias("_leaves"),
+                            F.lit(True).alias("_seen")).alias("n")
     cond = None
     for k in PRODUCT_KEY:
         c = F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}"))
         cond = c if cond is None else cond & c
-    j = open_.join(new, cond, "full_outer")
+    j = o.join(n, cond, "full_outer")
     in_open = F.col("o.valid_from").isNotNull()
     in_run = F.col("n._seen").isNotNull()
     changed = in_open & in_run & (F.col("o.sub_sub_categories") != F.col("n._leaves"))
     key = [F.when(in_open, F.col(f"o.{k}")).otherwise(F.col(f"n.{k}")).alias(k) for k in PRODUCT_KEY]
-    kept_open = F.struct(F.col("o.sub_sub_categories").alias("leaves"), F.col("o.valid_from").alias("valid_from"),
-                         F.when(changed, run_col).otherwise(F.lit(None).cast("date")).alias("valid_to"))
-    opened = F.struct(F.col("n._leaves").alias("leaves"), run_col.alias("valid_from"),
-                      F.lit(None).cast("date").alias("valid_to"))
-    versions = (
-        F.when(changed, F.array(kept_open, opened))
-        .when(in_open, F.array(kept_open))
-        .otherwise(F.array(opened))
+    closed = j.filter(changed).select(*[F.col(f"o.{k}").alias(k) for k in PRODUCT_KEY],
+                                      F.col("o.sub_sub_categories").alias("sub_sub_categories"),
+                                      F.col("o.valid_from").alias("valid_from"), run_col.alias("valid_to"))
+    opened = j.select(
+        *key,
+        F.when(in_run, F.col("n._leaves")).otherwise(F.col("o.sub_sub_categories")).alias("sub_sub_categories"),
+        F.when(in_open & ~changed, F.col("o.valid_from")).otherwise(run_col).alias("valid_from"),
     )
-    merged = j.select(*key, F.explode(versions).alias("_v")).select(
-        *PRODUCT_KEY, F.col("_v.leaves").alias("sub_sub_categories"), "_v.valid_from", "_v.valid_to")
-    return closed.unionByName(merged)
+    return closed, opened
+
+
+def whole_history(closed: DataFrame, opened: DataFrame) -> DataFrame:
+    return closed.unionByName(opened.withColumn("valid_to", F.lit(None).cast("date")))

@@ -151,36 +151,55 @@ def run_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """History of each product's leaf list across crawl runs, merged run by run in date order into a versioned
-    history table; runs already merged are skipped, so re-running the job changes nothing.
+    """History of each product's leaf list across crawl runs, merged run by run in date order into a history table;
+    runs already merged are skipped, so re-running the job changes nothing.
 
-    Per-run products are staged once, partitioned by run, so each merge reads only its run's folder. The list of
-    runs (crawl dates) is the only thing brought to the Spark driver; each merge is a join of one run's products
-    with the open versions.
+    Layout under ``table_dir``: ``closed/run=<date>/`` holds the versions a run closed (append-only), and
+    ``open/run=<date>/`` the open versions after that run; a run counts as merged once its open set is committed,
+    which is written last. Per-run products are staged once, partitioned by run, so each merge reads only its run's
+    folder. The list of runs (crawl dates) is the only thing brought to the Spark driver.
     """
-    from tradeloom.operators.history import HISTORY, merge_run
-    from tradeloom.sources.versioned import read_current, write_version
+    from tradeloom.operators.history import HISTORY, OPEN, merge_run, whole_history
 
-    table = table_dir or scratch_path(spark, "product-history")
+    table = (table_dir or scratch_path(spark, "product-history")).rstrip("/")
     staged = scratch_path(spark, "product-runs")
     run_products(spark, data_dir).write.partitionBy("run").parquet(staged)
     per_run = spark.read.schema(struct(
         "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
         "run DATE")).parquet(staged)
     runs = [r.run for r in per_run.select("run").distinct().orderBy("run").collect() if r.run is not None]
-    done = read_current(spark, table + "/runs", "run DATE")
-    merged_runs = {r.run for r in done.collect()} if done is not None else set()
+    merged = _committed_runs(spark, f"{table}/open")
+    last = merged[-1] if merged else None
     for run in runs:
-        if merged_runs and run <= max(merged_runs):
+        if last is not None and str(run) <= last:
             continue
-        history = read_current(spark, table + "/versions", struct(HISTORY))
-        if history is None:
-            history = spark.createDataFrame([], struct(HISTORY))
-        write_version(merge_run(history, per_run.filter(F.col("run") == F.lit(run)), run), table + "/versions")
-        merged_runs.add(run)
-        write_version(spark.createDataFrame([(r,) for r in sorted(merged_runs)], "run DATE"), table + "/runs")
-    history = read_current(spark, table + "/versions", struct(HISTORY))
-    return history if history is not None else spark.createDataFrame([], struct(HISTORY))
+        if last is None:
+            open_versions = spark.createDataFrame([], struct(OPEN))
+        else:
+            open_versions = spark.read.schema(struct(OPEN)).parquet(f"{table}/open/run={last}")
+        closed, opened = merge_run(open_versions, per_run.filter(F.col("run") == F.lit(run)), run)
+        closed.write.mode("overwrite").parquet(f"{table}/closed/run={run}")
+        opened.write.mode("overwrite").parquet(f"{table}/open/run={run}")
+        last = str(run)
+    if last is None:
+        return spark.createDataFrame([], struct(HISTORY))
+    closed_runs = [r for r in _committed_runs(spark, f"{table}/closed") if r <= last]
+    closed = spark.read.schema(struct(HISTORY)).parquet(*[f"{table}/closed/run={r}" for r in closed_runs])
+    return whole_history(closed, spark.read.schema(struct(OPEN)).parquet(f"{table}/open/run={last}"))
+
+
+def _committed_runs(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("run=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(name.split("=", 1)[1])
+    return sorted(found)
 
 
 PRODUCT_HISTORY_SQL = f"""WITH {_sql.PRICED},
