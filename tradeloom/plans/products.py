@@ -20,6 +20,7 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table built from a folder's listing feed, without registering a view."""
     return build_products(_listings(spark, data_dir))
 
 
