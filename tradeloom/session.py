@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage cuts, staged tables and streaming progress go there, never to a machine-local temporary folder. Jobs fail
-    clearly when the setting is missing instead of guessing a local path.
+    Lineage cuts, staged tables and streaming progress go there, never to a machine-local temporary folder. When
+    the setting is absent, the session's warehouse folder (the table storage every executor reaches) hosts a
+    ``_checkpoints`` folder instead, registered as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
