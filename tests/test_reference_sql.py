@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from tradeloom.plans import fetch_analysis, listing_stats, products, publishing, taxonomy
+from tradeloom.plans import crawl, fetch_analysis, listing_stats, products, publishing, taxonomy
 
 JOBS = {
     products: ["clean_products", "priced_listings", "top_subcategories", "url_price_conflicts", "snapshot_diff",
@@ -20,6 +20,7 @@ JOBS = {
     taxonomy: ["taxonomy_tree", "shared_subcategory_names", "leaf_url_conflicts", "claimed_vs_found",
                "partition_leaf_batches"],
     publishing: ["export_leaf_feed", "export_products_by_category", "upsert_products"],
+    crawl: ["reparse_subcategory_pages", "crawl_leaves"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 

@@ -254,11 +254,8 @@ cand AS (
     AND {SQL_CLASS} NOT IN ('blocked', 'transient')
 ),
 latest AS (
-  SELECT url, arg_max(request_id, (fetched_at, request_id, attempt)) AS request_id,
-         arg_max(attempt, (fetched_at, request_id, attempt)) AS attempt, max(fetched_at) AS fetched_at,
-         arg_max(status, (fetched_at, request_id, attempt)) AS status,
-         arg_max(html, (fetched_at, request_id, attempt)) AS html
-  FROM cand GROUP BY url
+  SELECT url, request_id, attempt, fetched_at, status, html FROM cand
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, request_id DESC, attempt DESC) = 1
 )
 SELECT f.url, l.request_id, l.attempt, l.fetched_at, l.status, l.html, l.url IS NULL AS stale
 FROM frontier f LEFT JOIN latest l ON f.url = l.url"""
