@@ -48,3 +48,22 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     from tradeloom.schemas import PAGES
 
     return spark.read.format(fmt).schema(PAGES).load(path).select("url", "html")
+
+
+def spread_for_cpu(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Deal rows out across the cores when the data is too small for adaptive execution to do so.
+
+    Adaptive execution sizes partitions by bytes, which suits cheap row work but starves CPU-heavy work on modest
+    data (parsing a few hundred megabytes of pages would land in a handful of tasks). When the optimizer's size
+    estimate divided by the advisory partition size gives fewer partitions than ``per_core`` times the cores, rows
+    are repartitioned round-robin to that many; larger inputs keep the plan unchanged.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    advisory = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = int(size if isinstance(size, int) else size.toString())
+    if estimate // max(advisory, 1) >= per_core * cores:
+        return df
+    return df.repartition(per_core * cores)
