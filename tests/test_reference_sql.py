@@ -14,7 +14,7 @@ JOBS = {
     listing_stats: ["leaf_price_stats", "price_units", "cheapest_per_leaf", "price_ranks_in_leaf", "leaf_overlap",
                     "category_rollup", "unpriced_share", "feed_file_quality", "listing_duplicates",
                     "price_parse_audit", "price_outliers", "validate_listings"],
-    fetch_analysis: ["classify_responses", "retry_disposition", "attempts_histogram", "hourly_response_mix",
+    fetch_analysis: ["fetch_attempt_index", "classify_responses", "retry_disposition", "attempts_histogram", "hourly_response_mix",
                      "gave_up_urls", "request_timing", "marker_only_blocks", "latest_ok_pages", "page_change_log",
                      "fresh_pages", "batch_completion", "resume_listing_crawl", "seed_coverage", "orphan_pages"],
     taxonomy: ["taxonomy_tree", "shared_subcategory_names", "leaf_url_conflicts", "claimed_vs_found",
@@ -31,3 +31,11 @@ def test_matches_reference_sql(spark, data_root, module, name, folder):
     data_dir = os.path.join(data_root, folder)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same(getattr(module, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("name", ["classify_responses", "retry_disposition", "attempts_histogram",
+                                  "hourly_response_mix"])
+def test_reports_from_the_attempt_index(spark, sf001, name):
+    index = fetch_analysis.fetch_attempt_index(spark, sf001)
+    sql = getattr(fetch_analysis, f"{name.upper()}_SQL")
+    assert_same(getattr(fetch_analysis, name)(spark, sf001, attempts=index), sf001, sql)

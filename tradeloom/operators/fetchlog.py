@@ -36,22 +36,7 @@ def request_outcomes(fetch_log: DataFrame, max_retries: int = 5, marker: str = B
     One aggregate (one shuffle): the attempt set per request is bounded by the retry limit, so ``collect_set``
     de-duplicates replays without a separate distinct pass.
     """
-    rows = classified(fetch_log, marker)
-    per = rows.groupBy("request_id").agg(
-        F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"),
-        F.max_by(F.struct("url", "class"), "attempt").alias("_last"),
-    )
-    last_class = F.col("_last.class")
-    outcome = (
-        F.when(last_class == "ok", "done")
-        .when(last_class == "rejected", "failed")
-        .when(F.col("attempts") >= max_retries + 1, "gave_up")
-        .otherwise("retry")
-    )
-    return per.select(
-        "request_id", F.col("_last.url").alias("url"), "attempts", last_class.alias("last_class"),
-        outcome.alias("outcome"),
-    )
+    return outcomes_from_classes(classified(fetch_log, marker), max_retries)
 
 
 def latest_by(df: DataFrame, key, value_cols, order=LATEST_ORDER, alias: str = "_latest") -> DataFrame:
@@ -72,6 +57,40 @@ def ok_urls(fetch_log: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
     return fetch_log.filter(ok).select("url").distinct()
 
 
+
+
+def attempt_index(fetch_log: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
+    """One narrow row per distinct attempt: its keys, time, status, class, whether the body carries the marker or
+    exists at all, and the body's SHA-256 and length. Built once, it answers response reports without reading page
+    bodies again."""
+    return distinct_attempts(fetch_log.select(
+        "request_id", "attempt", "url", "fetched_at", "status",
+        response_class("status", "html", marker).alias("class"),
+        has_marker("html", marker).alias("marker"),
+        F.col("html").isNotNull().alias("has_body"),
+        F.sha2("html", 256).alias("digest"),
+        F.length("html").cast("int").alias("size"),
+    ))
+
+
+def outcomes_from_classes(attempts: DataFrame, max_retries: int = 5) -> DataFrame:
+    """Per request outcome from classified attempt rows (request_id, attempt, url, class)."""
+    per = attempts.groupBy("request_id").agg(
+        F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"),
+        F.max_by(F.struct("url", "class"), "attempt").alias("_last"),
+    )
+    last_class = F.col("_last.class")
+    outcome = (
+        F.when(last_class == "ok", "done")
+        .when(last_class == "rejected", "failed")
+        .when(F.col("attempts") >= max_retries + 1, "gave_up")
+        .otherwise("retry")
+    )
+    return per.select("request_id", F.col("_last.url").alias("url"), "attempts", last_class.alias("last_class"),
+                      outcome.alias("outcome"))
+
+
 __all__ = [
     "classified", "distinct_attempts", "request_outcomes", "latest_by", "usable_pages", "ok_urls", "is_blocked",
+    "attempt_index", "outcomes_from_classes",
 ]

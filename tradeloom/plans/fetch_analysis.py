@@ -13,7 +13,8 @@ from tradeloom.functions.responses import (
 )
 from tradeloom.functions.text import duckdb_strip_unicode, strip_unicode
 from tradeloom.operators.fetchlog import (
-    classified, distinct_attempts, latest_by, ok_urls, request_outcomes, usable_pages,
+    attempt_index, classified, distinct_attempts, latest_by, ok_urls, outcomes_from_classes, request_outcomes,
+    usable_pages,
 )
 from tradeloom.session import scratch_path
 from tradeloom.sources.tables import read_table
@@ -29,17 +30,54 @@ def _fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 _SQL_FETCH = "(SELECT DISTINCT ON (request_id, attempt) * FROM fetch_log)"
 
 
-def classify_responses(spark: SparkSession, data_dir: str, marker: str = BLOCK_MARKER) -> DataFrame:
-    """Every distinct stored attempt labelled ok, blocked, transient or rejected."""
+ATTEMPT_INDEX = (
+    "request_id BIGINT, attempt BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, status INT, class STRING, "
+    "marker BOOLEAN, has_body BOOLEAN, digest STRING, size INT"
+)
+
+
+def fetch_attempt_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the narrow per-attempt index of the fetch log (class, marker and body flags, body digest and length;
+    one row per distinct attempt), partitioned by fetch date, and return it as read back.
+
+    Page bodies dominate the log's size; the response reports below accept this index as ``attempts`` and then
+    never read a body again, so a deployment builds it once per landing and runs every report from it.
+    """
+    from tradeloom.schemas import struct
+
+    out = out_dir or scratch_path(spark, "attempt-index")
+    index = attempt_index(_fetch_log(spark, data_dir)).withColumn("fetch_date", F.to_date("fetched_at"))
+    index.write.mode("overwrite").partitionBy("fetch_date").parquet(out)
+    return spark.read.schema(struct(ATTEMPT_INDEX + ", fetch_date DATE")).parquet(out).drop("fetch_date")
+
+
+FETCH_ATTEMPT_INDEX_SQL = f"""SELECT request_id, attempt, url, fetched_at, status, {SQL_CLASS} AS class,
+  {SQL_HAS_MARKER} AS marker, html IS NOT NULL AS has_body, sha256(html) AS digest, CAST(length(html) AS INT) AS size
+FROM {_SQL_FETCH}"""
+
+
+def _classified(spark: SparkSession, data_dir: str, attempts: DataFrame | None, marker: str = BLOCK_MARKER):
+    if attempts is not None:
+        return attempts.select("request_id", "attempt", "url", "fetched_at", "status", "class")
     return distinct_attempts(classified(_fetch_log(spark, data_dir), marker))
 
 
+def classify_responses(spark: SparkSession, data_dir: str, marker: str = BLOCK_MARKER,
+                       attempts: DataFrame | None = None) -> DataFrame:
+    """Every distinct stored attempt labelled ok, blocked, transient or rejected (from the attempt index when one
+    is given)."""
+    return _classified(spark, data_dir, attempts, marker)
+
+
 CLASSIFY_RESPONSES_SQL = f"""SELECT request_id, attempt, url, fetched_at, status, {SQL_CLASS} AS class
 FROM {_SQL_FETCH}"""
 
 
-def retry_disposition(spark: SparkSession, data_dir: str, max_retries: int = 5) -> DataFrame:
+def retry_disposition(spark: SparkSession, data_dir: str, max_retries: int = 5,
+                      attempts: DataFrame | None = None) -> DataFrame:
     """Each request's outcome from its attempts: done, failed, retry, or gave_up after the retry limit."""
+    if attempts is not None:
+        return outcomes_from_classes(attempts, max_retries)
     return request_outcomes(_fetch_log(spark, data_dir), max_retries)
 
 
@@ -58,17 +96,18 @@ disp AS (
 RETRY_DISPOSITION_SQL = f"WITH {_SQL_OUTCOMES} SELECT request_id, url, attempts, last_class, outcome FROM disp"
 
 
-def attempts_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def attempts_histogram(spark: SparkSession, data_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """How many requests needed each number of attempts, by final outcome."""
-    return retry_disposition(spark, data_dir).groupBy("attempts", "outcome").agg(F.count("*").alias("requests"))
+    outcomes = retry_disposition(spark, data_dir, attempts=attempts)
+    return outcomes.groupBy("attempts", "outcome").agg(F.count("*").alias("requests"))
 
 
 ATTEMPTS_HISTOGRAM_SQL = f"WITH {_SQL_OUTCOMES} SELECT attempts, outcome, count(*) AS requests FROM disp GROUP BY ALL"
 
 
-def hourly_response_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_response_mix(spark: SparkSession, data_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """Responses per hour of fetch time and class; late rows count in the hour they were fetched."""
-    rows = distinct_attempts(classified(_fetch_log(spark, data_dir)))
+    rows = _classified(spark, data_dir, attempts)
     return rows.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), "class").agg(
         F.count("*").alias("responses")
     )
