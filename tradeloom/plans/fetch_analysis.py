@@ -117,11 +117,14 @@ HOURLY_RESPONSE_MIX_SQL = f"""SELECT date_trunc('hour', fetched_at) AS hour, {SQ
 FROM {_SQL_FETCH} GROUP BY ALL"""
 
 
-def gave_up_urls(spark: SparkSession, data_dir: str, max_retries: int = 5) -> DataFrame:
+def gave_up_urls(spark: SparkSession, data_dir: str, max_retries: int = 5,
+                 attempts: DataFrame | None = None) -> DataFrame:
     """URLs with a request that exhausted its retries and no ok attempt at all, for a targeted re-crawl."""
-    fetch = _fetch_log(spark, data_dir)
-    outcomes = request_outcomes(fetch, max_retries).select("request_id", "outcome")
-    rows = classified(fetch).select("request_id", "url", "fetched_at", "class")
+    rows = _classified(spark, data_dir, attempts).select("request_id", "url", "fetched_at", "class")
+    if attempts is not None:
+        outcomes = outcomes_from_classes(attempts, max_retries).select("request_id", "outcome")
+    else:
+        outcomes = request_outcomes(_fetch_log(spark, data_dir), max_retries).select("request_id", "outcome")
     joined = rows.join(outcomes, "request_id")
     per_url = joined.groupBy("url").agg(
         F.count_distinct(F.when(F.col("outcome") == "gave_up", F.col("request_id"))).alias("gave_up_requests"),
@@ -142,11 +145,14 @@ FROM rows GROUP BY url
 HAVING count(DISTINCT request_id) FILTER (WHERE outcome = 'gave_up') > 0 AND count(*) FILTER (WHERE class = 'ok') = 0"""
 
 
-def request_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_timing(spark: SparkSession, data_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """Per request: attempts, first and last attempt time, the span in whole seconds, and blocked attempts."""
-    rows = _fetch_log(spark, data_dir).select(
-        "request_id", "attempt", "fetched_at", is_blocked("status", "html").alias("_blocked")
-    )
+    if attempts is not None:
+        rows = attempts.select("request_id", "attempt", "fetched_at", (F.col("class") == "blocked").alias("_blocked"))
+    else:
+        rows = _fetch_log(spark, data_dir).select(
+            "request_id", "attempt", "fetched_at", is_blocked("status", "html").alias("_blocked")
+        )
     per = rows.groupBy("request_id").agg(
         F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"),
         F.min_by("fetched_at", "attempt").alias("first_at"),
@@ -167,13 +173,20 @@ SELECT request_id, count(*) AS attempts, arg_min(fetched_at, attempt) AS first_a
 FROM f GROUP BY request_id"""
 
 
-def marker_only_blocks(spark: SparkSession, data_dir: str, marker: str = BLOCK_MARKER) -> DataFrame:
+def marker_only_blocks(spark: SparkSession, data_dir: str, marker: str = BLOCK_MARKER,
+                       attempts: DataFrame | None = None) -> DataFrame:
     """URLs whose 2xx responses were judged blocked only because the body mentions the marker."""
+    if attempts is not None:
+        flag = F.col("marker")
+        source = attempts
+    else:
+        flag = has_marker("html", marker)
+        source = _fetch_log(spark, data_dir)
     rows = distinct_attempts(
-        _fetch_log(spark, data_dir).select(
+        source.select(
             "request_id", "attempt", "url",
-            (is_ok_status("status") & has_marker("html", marker)).alias("_marker"),
-            (is_ok_status("status") & ~has_marker("html", marker)).alias("_ok"),
+            (is_ok_status("status") & flag).alias("_marker"),
+            (is_ok_status("status") & ~flag).alias("_ok"),
             F.coalesce(F.col("status").isin(403, 429), F.lit(False)).alias("_status_block"),
         )
     )
@@ -315,10 +328,17 @@ _SQL_LEAF_FRONTIER = """frontier AS (
 done_urls AS (SELECT DISTINCT url FROM fetch_log WHERE """ + SQL_IS_OK + " AND NOT " + SQL_HAS_MARKER + ")"
 
 
-def batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def _done_urls(spark: SparkSession, data_dir: str, attempts: DataFrame | None) -> DataFrame:
+    """Distinct URLs with an ok response (2xx, no marker), from the attempt index when one is given."""
+    if attempts is not None:
+        return attempts.filter(F.col("class") == "ok").select("url").distinct()
+    return ok_urls(_fetch_log(spark, data_dir))
+
+
+def batch_completion(spark: SparkSession, data_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """Per listing batch (sub-category name): leaf pages expected, fetched and pending, and readiness."""
     frontier = _leaf_frontier(spark, data_dir)
-    done = ok_urls(_fetch_log(spark, data_dir)).withColumn("_done", F.lit(True))
+    done = _done_urls(spark, data_dir, attempts).withColumn("_done", F.lit(True))
     marked = frontier.join(done, frontier["sub_sub_category_url"] == done["url"], "left")
     return (
         marked.groupBy("sub_category")
@@ -334,10 +354,11 @@ SELECT sub_category, count(*) AS expected, count(d.url) AS done, count(*) - coun
 FROM frontier f LEFT JOIN done_urls d ON f.sub_sub_category_url = d.url GROUP BY sub_category"""
 
 
-def resume_listing_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_listing_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         attempts: DataFrame | None = None) -> DataFrame:
     """The leaf pages still to fetch after a stopped crawl, written as JSON Lines for the restarted run."""
     frontier = _leaf_frontier(spark, data_dir)
-    done = ok_urls(_fetch_log(spark, data_dir))
+    done = _done_urls(spark, data_dir, attempts)
     pending = frontier.join(done, frontier["sub_sub_category_url"] == done["url"], "left_anti")
     out = out_dir or scratch_path(spark, "pending-leaves")
     pending.write.mode("overwrite").option("ignoreNullFields", False).json(out)
@@ -355,13 +376,20 @@ def _seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeds.filter(F.col("seed_url") != "")
 
 
-def seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_coverage(spark: SparkSession, data_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """Each seed URL's fetch history: requests, ok and blocked responses, and the last success."""
     seeds = _seeds(spark, data_dir).distinct()
-    fetch = _fetch_log(spark, data_dir).select(
-        "request_id", "attempt", "url", "fetched_at",
-        is_usable("status", "html").alias("_ok"), is_blocked("status", "html").alias("_blocked"),
-    )
+    if attempts is not None:
+        fetch = attempts.select(
+            "request_id", "attempt", "url", "fetched_at",
+            (is_ok_status("status") & F.col("has_body") & ~F.col("marker")).alias("_ok"),
+            (F.col("class") == "blocked").alias("_blocked"),
+        )
+    else:
+        fetch = _fetch_log(spark, data_dir).select(
+            "request_id", "attempt", "url", "fetched_at",
+            is_usable("status", "html").alias("_ok"), is_blocked("status", "html").alias("_blocked"),
+        )
     hits = distinct_attempts(fetch.join(seeds, fetch["url"] == seeds["seed_url"], "left_semi"))
     per = hits.groupBy("url").agg(
         F.count_distinct("request_id").alias("requests"), F.count_if("_ok").alias("oks"),
