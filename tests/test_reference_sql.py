@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, data_root, module, name, folder):
 
 @pytest.mark.parametrize("name", ["classify_responses", "retry_disposition", "attempts_histogram",
                                   "hourly_response_mix", "gave_up_urls", "request_timing", "marker_only_blocks",
-                                  "seed_coverage", "batch_completion", "resume_listing_crawl"])
+                                  "seed_coverage", "batch_completion", "resume_listing_crawl", "page_change_log"])
 def test_reports_from_the_attempt_index(spark, sf001, name):
     index = fetch_analysis.fetch_attempt_index(spark, sf001)
     sql = getattr(fetch_analysis, f"{name.upper()}_SQL")

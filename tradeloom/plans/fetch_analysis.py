@@ -227,7 +227,7 @@ LATEST_OK_PAGES_SQL = f"""SELECT url, arg_max(request_id, (fetched_at, request_i
 FROM {_SQL_FETCH} WHERE {SQL_USABLE} GROUP BY url"""
 
 
-def page_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_change_log(spark: SparkSession, data_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """Usable fetches whose body differs from the previous usable fetch of the same URL.
 
     Bodies are compared by SHA-256 and length computed in the scan stage, so only narrow rows move. A URL's
@@ -236,12 +236,16 @@ def page_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tradeloom.operators.sequences import with_previous
 
-    rows = distinct_attempts(
-        usable_pages(_fetch_log(spark, data_dir)).select(
-            "request_id", "attempt", "url", "fetched_at",
-            F.sha2("html", 256).alias("digest"), F.length("html").alias("size"),
+    if attempts is not None:
+        usable = is_ok_status("status") & F.col("has_body") & ~F.col("marker")
+        rows = attempts.filter(usable).select("request_id", "attempt", "url", "fetched_at", "digest", "size")
+    else:
+        rows = distinct_attempts(
+            usable_pages(_fetch_log(spark, data_dir)).select(
+                "request_id", "attempt", "url", "fetched_at",
+                F.sha2("html", 256).alias("digest"), F.length("html").alias("size"),
+            )
         )
-    )
     seq = with_previous(rows, ["url"], ["fetched_at", "request_id", "attempt"],
                         F.date_trunc("hour", "fetched_at"), ["fetched_at", "digest", "size"])
     return (
