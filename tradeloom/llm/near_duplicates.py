@@ -3,12 +3,14 @@
 Every document gets 112 minima of hashed shingles. They serve twice: groups of four form the keys of 28 bands, and
 their two lowest bits are packed into a signature of 224 bits. Documents that share a band key are candidates. Bit
 counts of the packed signatures estimate their similarity, corrected for equal bits by chance (one in four), and
-drop candidates more than five standard errors below the threshold. The rest are compared on their full shingle sets.
+drop candidates more than four standard errors below the threshold. The rest are compared on their full shingle sets.
 Two documents at a similarity of exactly 0.8 share no band once in 2.5 million times.
 
-Documents with equal shingle sets are merged first, and each set of a bucket is first compared with the bucket's
-smallest id alone. Only sets that this leaves in another component than the smallest id's are compared with the rest
-of the bucket. So large groups of copies cost one comparison a document, while no link between components is missed.
+Documents with equal shingle sets are merged first. Each set is then compared with one other alone: the one that
+meets the most sets in the buckets they share, as the original of many copies does. Next, sets that are in another
+component than the centre of one of their buckets are compared with that centre, and at last those still apart with the
+rest of the bucket. So large groups of copies cost a few comparisons a document, while no link between components is
+missed.
 
 Words are runs of other characters than ASCII white space, with A-Z in lower case. A document with fewer words than a
 shingle has its whole word sequence as its one shingle; one without words has none and is linked with nothing.
@@ -89,7 +91,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 def _linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose shingle sets are at least ``percent`` alike."""
     least = percent / 100
-    margin = 5 * math.sqrt(least * (1 - least) / HASHES) / 0.75
+    chance = least + (1 - least) / 4
+    margin = 4 * math.sqrt(chance * (1 - chance) / HASHES) / 0.75
     side = lambda s: sketches.select(F.col("doc_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ["n_shingles", *_SIGNATURE]])
     both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     differ = sum(F.bit_count(F.expr(f"(a_low_{i} ^ b_low_{i}) | (a_high_{i} ^ b_high_{i})")) for i in (0, 1))
@@ -123,25 +126,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     smallest = math.ceil(percent / (100 - percent)) if percent < 100 else math.inf
     compared = filled.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").filter(F.col("n_shingles") >= smallest)
     banded = compared.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    members = cut_lineage(banded.join(buckets.drop("last"), "band"))
-    involved = members.select("doc_id").distinct()
-    texts = cut_lineage(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    buckets = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = cut_lineage(banded.join(buckets, "band"))
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    ranked = shared.join(met, "doc_id").withColumn("_rank", F.struct("met", -F.col("doc_id")))
+    centres = ranked.groupBy("band").agg(F.max("_rank").alias("centre"))
+    members = cut_lineage(shared.select("doc_id", "band").join(centres, "band"))
+    involved = met.select("doc_id")
+    texts = cut_lineage(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     narrow = cut_lineage(compared.drop("bands", "set_0", "set_1").join(involved, "doc_id", "left_semi"))
 
-    to_first = members.filter("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links = cut_lineage(_linked(to_first, texts, narrow, shingle_words, percent))
-    components = _components(links)
+    def linked(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b")
+        return cut_lineage(_linked(ordered, texts, narrow, shingle_words, percent))
+
+    def placed() -> DataFrame:
+        of = lambda key, name: components.select(F.col("doc_id").alias(key), F.col("component").alias(name))
+        rows = members.select("band", "doc_id", (-F.col("centre.col2")).alias("centre"))
+        rows = rows.join(of("doc_id", "own"), "doc_id", "left").join(of("centre", "centres"), "centre", "left")
+        return rows.select("band", "doc_id", "centre", F.coalesce("own", "doc_id").alias("own"), F.coalesce("centres", "centre").alias("centres"))
 
-    # What the first round left apart from a bucket's smallest id meets the whole bucket.
-    of = lambda key, name: components.select(F.col("doc_id").alias(key), F.col("component").alias(name))
-    placed = members.join(of("doc_id", "own"), "doc_id", "left").join(of("first", "firsts"), "first", "left")
-    placed = placed.select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"), F.coalesce("firsts", "first").alias("firsts"), "first")
-    placed = cut_lineage(placed)
-    apart = placed.filter("own != firsts").select("band", F.col("doc_id").alias("a"), F.col("own").alias("a_own"))
-    others = placed.filter("doc_id != first").select("band", F.col("doc_id").alias("b"), F.col("own").alias("b_own"))
-    across = apart.join(others, "band").filter("a_own != b_own").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = cut_lineage(_linked(across, texts, narrow, shingle_words, percent))
+    links = linked(members.groupBy(F.col("doc_id").alias("a")).agg((-F.max("centre")["col2"]).alias("b")))
+    components = _components(links)
+    links = cut_lineage(links.unionByName(linked(placed().filter("own != centres").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))))
+    components = _components(links)
+    rows = cut_lineage(placed())
+    unsettled = rows.join(rows.filter("own != centres").select("band").distinct(), "band", "left_semi")
+    met_texts = texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
+    sized = unsettled.join(_common_shingles(met_texts, narrow, shingle_words), "doc_id")
+    side = lambda s: [F.col(c).alias(f"{s}_{c}") for c in ("own", "n_shingles", "common")]
+    apart = sized.filter("own != centres").select("band", F.col("doc_id").alias("a"), *side("a"))
+    others = sized.filter("doc_id != centre").select(F.col("band").alias("b_band"), F.col("doc_id").alias("b"), *side("b"))
+    most = F.least("a_common", "b_common")
+    possible = 100 * most >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - most)
+    more = linked(apart.join(others, (F.col("band") == F.col("b_band")) & (F.col("a_own") != F.col("b_own")) & possible))
     if not more.isEmpty():
         components = _components(links.unionByName(more))
 
@@ -152,6 +170,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.expr("doc_id = component_id"))
 
 
+def _common_shingles(texts: DataFrame, sketches: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n_shingles, common): how many of a document's shingles any other of the texts has as well. Two sets
+    can't share more than the smaller of their counts, which rules out most copies that were edited too much."""
+
+    def run(batches):
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                yield pd.DataFrame({"shingle": shingles(text, size).view(np.int64)}).assign(doc_id=doc_id)
+
+    held = texts.select("doc_id", "text").mapInPandas(run, "shingle long, doc_id long")
+    alone = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+    alone = alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    counted = sketches.select("doc_id", "n_shingles").join(alone, "doc_id", "left")
+    return counted.select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(doc_id, component) of the linked documents; a link's smaller id stands for the group of all linked to it."""
     member = links.select(F.col("a").alias("doc_id"), F.col("b").alias("group")).union(links.select("b", "b"))
