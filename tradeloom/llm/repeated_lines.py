@@ -147,7 +147,8 @@ def insert(index: LineIndex | None, docs: DataFrame, min_chars: int = 10) -> Lin
     keys = references.select(*_KEY, F.lit(False).alias("several")).mapInPandas(_once_a_batch, "key_high long, key_low long, several boolean")
     stream = keys.select(shard, *_KEY, "several", F.lit(None).cast("binary").alias("filter"))
     if index:
-        stream = stream.unionByName(index.filters, allowMissingColumns=True)
+        # No nulls among the keys, which pandas would turn into rounded numbers.
+        stream = stream.unionByName(index.filters, allowMissingColumns=True).fillna(0, _KEY)
 
     def remember(batches):
         seen, number = CuckooFilter(), None
@@ -191,7 +192,7 @@ def remove(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
         if held:
             yield pd.DataFrame({"shard": [held[0]], "filter": [held[1].save()]})
 
-    filters = index.filters.unionByName(unused, allowMissingColumns=True).repartitionById(index.shards, "shard")
+    filters = index.filters.unionByName(unused, allowMissingColumns=True).fillna(0, ["key_high"]).repartitionById(index.shards, "shard")
     filters = cut_lineage(filters.sortWithinPartitions(F.col("filter").isNull()).mapInPandas(clear, "shard int, filter binary"))
     return LineIndex(kept, index.repeated, filters, index.shards)
 
