@@ -131,33 +131,37 @@ def test_upsert_is_idempotent_and_keeps_old_rows(spark, folder):
     ]
 
 
-def test_history_merge_is_idempotent_per_run(spark):
+def test_history_takes_in_late_runs(spark):
     import datetime as dt
 
-    from tradeloom.operators.history import OPEN, merge_run, whole_history
+    from tradeloom.operators.history import HISTORY, merge_runs
 
-    key = "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING"
+    key = "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, run DATE"
     d1, d2, d3 = dt.date(2026, 11, 2), dt.date(2026, 11, 4), dt.date(2026, 11, 6)
-    runs = {
-        d1: [("C", "S", "P", 1.0, None, "a"), (None, "S", "Q", 2.0, "/q", "")],
-        d2: [("C", "S", "P", 1.0, None, "a, b")],
-        d3: [("C", "S", "P", 1.0, None, "a, b"), (None, "S", "Q", 2.0, "/q", "x")],
-    }
-    opened = spark.createDataFrame([], struct(OPEN))
-    closed_all = []
-    for run in (d1, d2, d3):
-        batch = spark.createDataFrame(runs[run], key)
-        closed, opened = merge_run(opened, batch, run)
-        opened = spark.createDataFrame(opened.collect(), struct(OPEN))
-        closed_all += closed.collect()
-        again_closed, again_open = merge_run(opened, batch, run)
-        assert again_closed.count() == 0
-        assert sorted(map(repr, again_open.collect())) == sorted(map(repr, opened.collect()))
-    history = whole_history(spark.createDataFrame(closed_all, "category STRING, sub_category STRING, product STRING, "
-                                                  "price DOUBLE, url STRING, sub_sub_categories STRING, "
-                                                  "valid_from DATE, valid_to DATE"), opened)
-    got = sorted((r.product, r.sub_sub_categories, r.valid_from, r.valid_to) for r in history.collect())
-    assert got == [("P", "a", d1, d2), ("P", "a, b", d2, None), ("Q", "", d1, d3), ("Q", "x", d3, None)]
+    p, q = ("C", "S", "P", 1.0, None), (None, "S", "Q", 2.0, "/q")
+    first = [(*p, "a", d1), (*q, "", d1)]
+    last = [(*p, "a, b", d3), (*q, "x", d3)]
+    late = [(*p, "a, b", d2)]
+    history = merge_runs(spark.createDataFrame([], struct(HISTORY)), spark.createDataFrame(first + last, key), d1)
+    history = spark.createDataFrame(history.collect(), struct(HISTORY))
+    for _ in range(2):
+        history = merge_runs(history, spark.createDataFrame(late + last, key), d2)
+        history = spark.createDataFrame(history.collect(), struct(HISTORY))
+        got = sorted((r.product, r.sub_sub_categories, r.valid_from, r.valid_to) for r in history.collect())
+        assert got == [("P", "a", d1, d2), ("P", "a, b", d2, None), ("Q", "", d1, d3), ("Q", "x", d3, None)]
+
+
+def test_product_history_takes_in_late_files(spark, sf001, tmp_path):
+    from tradeloom.plans.products import product_history
+
+    feed = spark.read.parquet(f"{sf001}/listing_feed.parquet")
+    runs = sorted(r[0] for r in feed.selectExpr("regexp_extract(feed_file, 'run=([0-9-]+)', 1)").distinct().collect())
+    some = feed.filter(f"feed_file NOT LIKE '%{runs[1]}%' AND feed_file NOT LIKE '%{runs[-1]}/batch-1%'")
+    some.write.parquet(str(tmp_path / "early/listing_feed.parquet"))
+    table = str(tmp_path / "history")
+    early = sorted(map(repr, product_history(spark, str(tmp_path / "early"), table).collect()))
+    merged = sorted(map(repr, product_history(spark, sf001, table).collect()))
+    assert early != merged == sorted(map(repr, product_history(spark, sf001).collect()))
 
 
 def test_product_history_rerun_changes_nothing(spark, sf001, tmp_path):
@@ -167,3 +171,21 @@ def test_product_history_rerun_changes_nothing(spark, sf001, tmp_path):
     first = sorted(map(repr, product_history(spark, sf001, table).collect()))
     second = sorted(map(repr, product_history(spark, sf001, table).collect()))
     assert first == second and len(first) > 0
+    assert len(list((tmp_path / "history" / "history").glob("version=*"))) == 1
+
+
+def test_reused_export_folders_hold_the_current_feed_only(spark, tmp_path):
+    from tradeloom.plans.publishing import export_products_by_category
+    from tradeloom.plans.taxonomy import partition_leaf_batches
+    from tradeloom.schemas import LEAVES
+
+    raw = "category STRING, sub_category STRING, sub_sub_category STRING, product STRING, price STRING, url STRING, feed_file STRING"
+    leaf = lambda s: ("C", s, "L", None, None, "/l.html")
+    for run, names in (("one", ["A", "B"]), ("two", ["B"])):
+        rows = [(n, "S", "L", "P", "Rs. 5", "/p", "f") for n in names]
+        spark.createDataFrame(rows, raw).write.parquet(str(tmp_path / run / "listing_feed.parquet"))
+        spark.createDataFrame([leaf(n) for n in names], LEAVES).write.parquet(str(tmp_path / run / "leaf_feed.parquet"))
+        exported = export_products_by_category(spark, str(tmp_path / run), str(tmp_path / "products"))
+        assert sorted(r.category for r in exported.collect()) == names
+        manifest = partition_leaf_batches(spark, str(tmp_path / run), str(tmp_path / "leaves"))
+        assert sorted(r.sub_category for r in manifest.collect()) == names

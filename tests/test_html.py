@@ -127,3 +127,17 @@ def test_shared_web_pages_parse_without_errors(spark, data_root):
     for url, html in duckdb.connect().execute(f"SELECT url, html FROM '{path}'").fetchall():
         expected += len(category_items(html, url, container_tag="nav", container_class=None)[2])
     assert len(rows) == expected
+
+
+def test_damaged_markup_gives_clean_text_and_keeps_links():
+    from tradeloom.functions.urls import join_url
+    from tradeloom.operators.html import parse
+
+    assert parse("<p>Locks 10 Kg</b").text() == "Locks 10 Kg"
+    assert parse("<p>Price < 5 <span class=\"prc").text() == "Price < 5 "
+    assert parse("a<![foo[x]]>b").text() == "ab"
+    inside = parse('<div class="mid"/><a href="/x">X</a></div>').find(lambda e: e.tag == "div")
+    assert inside.text() == "X"
+    linked = parse('<a name=top><div><a href="/1">One</a><a href="/2">Two</a></div>')
+    assert [e.get("href") for e in linked.iter() if e.get("href")] == ["/1", "/2"]
+    assert join_url("https://b2b.example/", "http://[x") == "http://[x"

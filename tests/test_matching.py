@@ -114,7 +114,7 @@ def test_stratified_sample_sizes_and_shortfall(spark):
 
     rows = [("hot", i) for i in range(20000)] + [("mid", i) for i in range(250)] + [(None, 1), ("one", 2)]
     df = spark.createDataFrame(rows, "s STRING, v INT")
-    got = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 0.01, 5).groupBy("s").count().collect()}
+    got = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 0.01, 5, [F.col("v")]).groupBy("s").count().collect()}
     assert got == {"hot": 200, "mid": 3, None: 1, "one": 1}  # round half up: 2.5 -> 3
-    everything = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 1.0, 5).groupBy("s").count().collect()}
+    everything = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 1.0, 5, [F.col("v")]).groupBy("s").count().collect()}
     assert everything == {"hot": 20000, "mid": 250, None: 1, "one": 1}

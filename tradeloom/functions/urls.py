@@ -13,12 +13,15 @@ from pyspark.sql.types import StringType
 
 
 def join_url(base, href):
-    """Resolve ``href`` against ``base``; a null or empty href gives the base."""
+    """Resolve ``href`` against ``base``; a null or empty href gives the base and a malformed one stays as it is."""
     if base is None:
         return None
     if href is None or href == "":
         return base
-    return urljoin(base, href)
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
 
 
 @pandas_udf(StringType())

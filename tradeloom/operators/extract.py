@@ -24,15 +24,6 @@ from tradeloom.schemas import EMBEDDED_STATE
 
 STATE_VARIABLE = "window.__INITIAL_STATE__"
 LEAF_BASE_URL = "https://b2b.example/impcat/"
-# Rows per Arrow batch when pages move to Python: one row holds a whole page, so batches stay small.
-PAGE_BATCH_ROWS = 64
-
-
-def _limit_page_batches(df: DataFrame) -> None:
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark = df.sparkSession
-    if spark.conf.get(key, "10000") == "10000":
-        spark.conf.set(key, str(PAGE_BATCH_ROWS))
 
 
 def _in_order(root: Element, keep) -> list[Element]:
@@ -99,7 +90,6 @@ def category_page_rows(pages: DataFrame, keys=("url",), heading: str = "h1", con
                     rows.append(key + [status, category, len(items), pos, name, link])
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
-    _limit_page_batches(pages)
     return pages.select(*dict.fromkeys(keys + ["url", "html"])).mapInPandas(run, out_schema)
 
 
@@ -150,7 +140,6 @@ def listing_page_rows(pages: DataFrame, keys=("url",), page_url_alias: str = "pa
                     rows.append(key + [pos, product, price, url])
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
-    _limit_page_batches(pages)
     return pages.select(*dict.fromkeys(keys + ["html"])).mapInPandas(run, out_schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeloom.session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, groups, max_rounds: int = 200):
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, groups):
     """(node, component) where component is the smallest node of its connected component.
 
     ``nodes`` has one row per node; ``memberships`` has (node, *groups) rows, repeats allowed. Nodes without a
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, gr
     links = memberships.select(node, *groups).distinct()
     links = cut_lineage(links)
     labels = cut_lineage(nodes.select(node, F.col(node).alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         group_min = links.join(labels, node).groupBy(*groups).agg(F.min("label").alias("_g"))
         node_min = links.join(group_min, groups).groupBy(node).agg(F.min("_g").alias("_cand"))
         moved = labels.join(node_min, node, "left").select(
@@ -45,4 +45,3 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, gr
         labels = updated.select(node, "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -1,13 +1,8 @@
-"""Versioned history (slowly changing dimension, type 2) of each product's leaf list across crawl runs.
-
-History splits into closed versions, which never change again, and open versions (``valid_to`` null), at most one
-per product key. Merging a run only touches the open versions: it closes those whose leaf list the run changes and
-opens new ones, so the cost of a run grows with the open set and the run, not with the whole history.
-"""
+"""Versioned history (slowly changing dimension, type 2) of each product's leaf list across crawl runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.schemas import PRODUCT_KEY
@@ -16,43 +11,21 @@ HISTORY = (
     "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
     "valid_from DATE, valid_to DATE"
 )
-OPEN = (
-    "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
-    "valid_from DATE"
-)
 
 
-def merge_run(open_versions: DataFrame, run_products: DataFrame, run) -> tuple[DataFrame, DataFrame]:
-    """Merge one run's products (key + ``sub_sub_categories``) into the open versions.
+def merge_runs(history: DataFrame, run_products: DataFrame, first) -> DataFrame:
+    """The history with all runs from ``first`` on replaced by ``run_products`` (key, ``sub_sub_categories``, ``run``).
 
-    Returns ``(closed, opened)``: the versions this run closes (``valid_to`` = run) and the open versions after
-    the run. A key whose open version has another leaf list is closed and reopened at ``run``; a new key opens at
-    ``run``; keys not in the run keep their open version. Runs must be merged in date order; merging the same run
-    again closes nothing and leaves the open versions as they are.
+    Versions closed before ``first`` stay. The version of a key that was open then counts as its state before the new
+    runs; a run with another leaf list closes it and opens the next. Keys missing from a run keep their version.
     """
-    run_col = F.lit(run).cast("date")
-    o = open_versions.select(*PRODUCT_KEY, "sub_sub_categories", "valid_from").alias("o")
-    n = run_products.select(*PRODUCT_KEY, F.col("sub_sub_categories").alias("_leaves"),
-                            F.lit(True).alias("_seen")).alias("n")
-    cond = None
-    for k in PRODUCT_KEY:
-        c = F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}"))
-        cond = c if cond is None else cond & c
-    j = o.join(n, cond, "full_outer")
-    in_open = F.col("o.valid_from").isNotNull()
-    in_run = F.col("n._seen").isNotNull()
-    changed = in_open & in_run & (F.col("o.sub_sub_categories") != F.col("n._leaves"))
-    key = [F.when(in_open, F.col(f"o.{k}")).otherwise(F.col(f"n.{k}")).alias(k) for k in PRODUCT_KEY]
-    closed = j.filter(changed).select(*[F.col(f"o.{k}").alias(k) for k in PRODUCT_KEY],
-                                      F.col("o.sub_sub_categories").alias("sub_sub_categories"),
-                                      F.col("o.valid_from").alias("valid_from"), run_col.alias("valid_to"))
-    opened = j.select(
-        *key,
-        F.when(in_run, F.col("n._leaves")).otherwise(F.col("o.sub_sub_categories")).alias("sub_sub_categories"),
-        F.when(in_open & ~changed, F.col("o.valid_from")).otherwise(run_col).alias("valid_from"),
-    )
-    return closed, opened
-
-
-def whole_history(closed: DataFrame, opened: DataFrame) -> DataFrame:
-    return closed.unionByName(opened.withColumn("valid_to", F.lit(None).cast("date")))
+    start = F.lit(first).cast("date")
+    settled = history.filter(F.col("valid_to") < start)
+    before = history.filter((F.col("valid_from") < start) & (F.col("valid_to").isNull() | (F.col("valid_to") >= start)))
+    columns = [*PRODUCT_KEY, "sub_sub_categories"]
+    states = before.select(*columns, F.col("valid_from").alias("run")).unionByName(run_products.select(*columns, "run"))
+    by_run = Window.partitionBy(*PRODUCT_KEY).orderBy("run")
+    states = states.withColumn("_before", F.lag("sub_sub_categories").over(by_run))
+    starts = states.filter(F.col("_before").isNull() | (F.col("_before") != F.col("sub_sub_categories")))
+    versions = starts.select(*columns, F.col("run").alias("valid_from"), F.lead("run").over(by_run).alias("valid_to"))
+    return settled.unionByName(versions)

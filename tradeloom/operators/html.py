@@ -10,6 +10,7 @@ This runs inside Spark tasks, one page at a time; it is not a general HTML libra
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -33,6 +34,7 @@ SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object templ
 IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW_TEXT = frozenset(("script", "style"))
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Element:
@@ -59,9 +61,6 @@ class Element:
                 return node
         return None
 
-    def find_all(self, pred):
-        return [node for node in self.iter() if pred(node)]
-
     def strings(self):
         """Text nodes below this element in document order, without script or style contents."""
         out = []
@@ -129,6 +128,8 @@ class _Builder(HTMLParser):
                 if self.stack[i].tag == "a":
                     self._pop_until(i)
                     break
+                if self.stack[i].tag in SPECIAL:
+                    break
         node = self._insert(tag, attrs)
         if tag not in VOID:
             self.stack.append(node)
@@ -143,9 +144,21 @@ class _Builder(HTMLParser):
                 return
 
     def handle_startendtag(self, tag, attrs):
+        # A slash at the end of a tag means nothing in HTML.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+
+    def parse_html_declaration(self, i):
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
+    def close(self):
+        # A tag cut off at the end of a page is not text.
+        tail = self.rawdata.rfind(">") + 1
+        cut = _TAG_START.search(self.rawdata, tail)
+        if cut and not self.cdata_elem:
+            self.rawdata = self.rawdata[:cut.start()]
+        super().close()
 
     def handle_endtag(self, tag):
         if tag in VOID:
@@ -184,18 +197,6 @@ def parse(html: str) -> Element:
     return builder.root
 
 
-def has_class(token: str):
-    return lambda el: token in el.classes()
-
-
-def class_is(value: str):
-    return lambda el: el.get("class") == value
-
-
-def tag_is(name: str):
-    return lambda el: el.tag == name
-
-
 def stripped_join(el: Element, sep: str = "") -> str:
     """Text nodes each stripped of Unicode white space, empty ones dropped, joined with ``sep``."""
     return sep.join(s.strip() for s in el.strings() if s.strip())

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.runs import timestamp_literal
 from tradeloom.schemas import PRODUCT_KEY
 
 
@@ -30,5 +31,5 @@ def upsert(published: DataFrame, new: DataFrame, loaded_at: dt.datetime) -> Data
 
     return joined.select(
         *[pick(k) for k in PRODUCT_KEY], pick("sub_sub_categories"), pick("tags"),
-        F.when(is_new, F.lit(loaded_at).cast("timestamp_ntz")).otherwise(F.col("p.loaded_at")).alias("loaded_at"),
+        F.when(is_new, timestamp_literal(loaded_at)).otherwise(F.col("p.loaded_at")).alias("loaded_at"),
     )

@@ -11,6 +11,7 @@ from tradeloom.functions.responses import (
     BLOCK_MARKER, SQL_CLASS, SQL_HAS_MARKER, SQL_IS_OK, SQL_USABLE, has_marker, is_blocked, is_ok_status,
     is_usable, response_class,
 )
+from tradeloom.functions.runs import timestamp_literal
 from tradeloom.functions.text import duckdb_strip_unicode, strip_unicode
 from tradeloom.operators.fetchlog import (
     attempt_index, classified, distinct_attempts, latest_by, ok_urls, outcomes_from_classes, request_outcomes,
@@ -288,9 +289,9 @@ def fresh_pages(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
     frontier = _leaf_urls(spark, data_dir)
     fetch = _fetch_log(spark, data_dir)
     ts = F.col("fetched_at")
-    window = ts <= F.lit(as_of).cast("timestamp_ntz")
+    window = ts <= timestamp_literal(as_of)
     if ttl_seconds is not None:
-        window = window & (ts >= F.lit(as_of - dt.timedelta(seconds=ttl_seconds)).cast("timestamp_ntz"))
+        window = window & (ts >= timestamp_literal(as_of - dt.timedelta(seconds=ttl_seconds)))
     cls = response_class("status", "html")
     candidates = fetch.filter(window).filter(~cls.isin("blocked", "transient")).join(frontier, "url", "left_semi")
     latest = latest_by(candidates, ["url"], ["request_id", "attempt", "fetched_at", "status", "html"])

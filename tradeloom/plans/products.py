@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tradeloom.functions.price import parse_price
 from tradeloom.functions.runs import run_date
 from tradeloom.functions.text import trim_spaces
+from tradeloom.operators.history import HISTORY, merge_runs
 from tradeloom.operators.products import build_products, priced_listings as _priced, register_products
 from tradeloom.plans import _sql
 from tradeloom.schemas import PRODUCT_KEY, struct
-from tradeloom.session import scratch_path
+from tradeloom.session import cut_lineage, scratch_path
 from tradeloom.sources.tables import read_table
+from tradeloom.sources.versioned import read_current, write_version
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_feed", spread=True)
+    return read_table(spark, data_dir, "listing_feed")
 
 
 def products_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,55 +154,28 @@ def run_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """History of each product's leaf list across crawl runs, merged run by run in date order into a history table;
-    runs already merged are skipped, so re-running the job changes nothing.
+    """History of each product's leaf list across crawl runs, kept in a versioned history table.
 
-    Layout under ``table_dir``: ``closed/run=<date>/`` holds the versions a run closed (append-only), and
-    ``open/run=<date>/`` the open versions after that run; a run counts as merged once its open set is committed,
-    which is written last. Per-run products are staged once, partitioned by run, so each merge reads only its run's
-    folder. The list of runs (crawl dates) is the only thing brought to the Spark driver.
+    Beside the history stands what it was built from: each feed file with its row count and a checksum. A rerun over
+    the same files writes nothing. New, changed or missing files, however late they come, rebuild the history from the
+    earliest run they belong to, in one pass over that run and all later ones.
     """
-    from tradeloom.operators.history import HISTORY, OPEN, merge_run, whole_history
-
     table = (table_dir or scratch_path(spark, "product-history")).rstrip("/")
-    staged = scratch_path(spark, "product-runs")
-    run_products(spark, data_dir).write.partitionBy("run").parquet(staged)
-    per_run = spark.read.schema(struct(
-        "category STRING, sub_category STRING, product STRING, price DOUBLE, url STRING, sub_sub_categories STRING, "
-        "run DATE")).parquet(staged)
-    runs = [r.run for r in per_run.select("run").distinct().orderBy("run").collect() if r.run is not None]
-    merged = _committed_runs(spark, f"{table}/open")
-    last = merged[-1] if merged else None
-    for run in runs:
-        if last is not None and str(run) <= last:
-            continue
-        if last is None:
-            open_versions = spark.createDataFrame([], struct(OPEN))
-        else:
-            open_versions = spark.read.schema(struct(OPEN)).parquet(f"{table}/open/run={last}")
-        closed, opened = merge_run(open_versions, per_run.filter(F.col("run") == F.lit(run)), run)
-        closed.write.mode("overwrite").parquet(f"{table}/closed/run={run}")
-        opened.write.mode("overwrite").parquet(f"{table}/open/run={run}")
-        last = str(run)
-    if last is None:
-        return spark.createDataFrame([], struct(HISTORY))
-    closed_runs = [r for r in _committed_runs(spark, f"{table}/closed") if r <= last]
-    closed = spark.read.schema(struct(HISTORY)).parquet(*[f"{table}/closed/run={r}" for r in closed_runs])
-    return whole_history(closed, spark.read.schema(struct(OPEN)).parquet(f"{table}/open/run={last}"))
-
-
-def _committed_runs(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("run=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(name.split("=", 1)[1])
-    return sorted(found)
+    listings = _listings(spark, data_dir)
+    found = listings.groupBy(run_date().alias("run"), "feed_file").agg(
+        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*listings.columns)).alias("checksum")).filter("run IS NOT NULL")
+    found = cut_lineage(found)
+    history = read_current(spark, f"{table}/history", struct(HISTORY))
+    merged = read_current(spark, f"{table}/files", found.schema)
+    if history is None or merged is None:
+        history, first = spark.createDataFrame([], struct(HISTORY)), found.agg(F.min("run")).first()[0]
+    else:
+        changed = found.exceptAll(merged).unionByName(merged.exceptAll(found))
+        first = changed.agg(F.min("run")).first()[0]
+    if first is not None:
+        write_version(merge_runs(history, run_products(spark, data_dir).filter(F.col("run") >= F.lit(first)), first), f"{table}/history")
+        write_version(found, f"{table}/files")
+    return read_current(spark, f"{table}/history", struct(HISTORY)) if first is not None else history
 
 
 PRODUCT_HISTORY_SQL = f"""WITH {_sql.PRICED},

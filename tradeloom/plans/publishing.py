@@ -37,16 +37,12 @@ def category_slug(col: str = "category"):
 
 def export_products_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the product table partitioned by category slug and report, from the written folder, the rows per
-    category and slug collisions. A reader of one category scans only its folder (partition pruning)."""
+    category and slug collisions. Each export is a whole version of the folder, so categories gone from the feed go. A reader of one category scans only its folder (partition pruning)."""
     out = out_dir or scratch_path(spark, "products-by-category")
     products = products_of(spark, data_dir)
-    (
-        products.withColumn("category_slug", category_slug())
-        .hint("rebalance", "category_slug")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("category_slug").parquet(out)
-    )
-    back = spark.read.schema(struct(PRODUCTS + ", category_slug STRING")).parquet(out)
+    by_slug = products.withColumn("category_slug", category_slug()).hint("rebalance", "category_slug")
+    write_version(by_slug, out, partition_by="category_slug")
+    back = read_current(spark, out, struct(PRODUCTS + ", category_slug STRING"))
     per = back.groupBy("category", F.col("category_slug").alias("slug")).agg(F.count("*").alias("rows"))
     return per.withColumn("collision", F.count("*").over(Window.partitionBy("slug")) > 1)
 

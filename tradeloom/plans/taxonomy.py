@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import duckdb_strip_unicode, strip_unicode
-from tradeloom.schemas import LEAVES, LINEAGE, struct
+from tradeloom.schemas import LINEAGE
 from tradeloom.session import scratch_path
 from tradeloom.sources.batches import batch_manifest, write_partitioned
 from tradeloom.sources.tables import read_table
@@ -127,13 +127,12 @@ WHERE c.claimed IS NOT NULL"""
 
 def partition_leaf_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            key: str = "sub_category") -> DataFrame:
-    """Split staged leaf records into one JSON Lines batch per sub-category slug and return the batch manifest,
-    computed from the records read back from the batch folder."""
+    """Split staged leaf records into one JSON Lines batch per sub-category slug and return the manifest
+    of the batches written. Batches of an earlier run stay in a reused folder but not in the manifest."""
     leaves = read_table(spark, data_dir, "leaf_feed")
     out = out_dir or scratch_path(spark, "leaf-batches")
-    target = write_partitioned(leaves, out, key)
-    written = spark.read.schema(struct(LEAVES + ", slug STRING")).json(target)
-    return batch_manifest(written, key)
+    write_partitioned(leaves, out, key)
+    return batch_manifest(leaves.filter(F.col(key).isNotNull()), key)
 
 
 def _sql_slug(expr: str) -> str:

@@ -44,9 +44,10 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | No
     return reader.parquet(_version_path(table, versions[-1]))
 
 
-def write_version(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the next version and return its number."""
+def write_version(df: DataFrame, table: str, partition_by: str | None = None) -> int:
+    """Write ``df`` as the next version, in one folder for each value of ``partition_by``, and return its number."""
     versions = committed_versions(df.sparkSession, table)
     n = (versions[-1] + 1) if versions else 1
-    df.write.mode("errorifexists").parquet(_version_path(table, n))
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(_version_path(table, n))
     return n
