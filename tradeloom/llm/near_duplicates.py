@@ -6,11 +6,10 @@ counts of the packed signatures estimate their similarity, corrected for equal b
 drop candidates more than four standard errors below the threshold. The rest are compared on their full shingle sets.
 Two documents at a similarity of exactly 0.8 share no band once in 2.5 million times.
 
-Documents with equal shingle sets are merged first. Each set is then compared with one other alone: the one that
-meets the most sets in the buckets they share, as the original of many copies does. Next, sets that are in another
-component than the centre of one of their buckets are compared with that centre, and at last those still apart with the
-rest of the bucket. So large groups of copies cost a few comparisons a document, while no link between components is
-missed.
+Documents with equal shingle sets are merged first. In each bucket, sets are then compared with its centre alone: the
+one that meets the most sets in all of its buckets, as the original of many copies does. Only sets that this leaves in
+another component than a bucket's centre are compared with the rest of the bucket. So large groups of copies cost a
+few comparisons a document, while no link between components is missed.
 
 Words are runs of other characters than ASCII white space, with A-Z in lower case. A document with fewer words than a
 shingle has its whole word sequence as its one shingle; one without words has none and is linked with nothing.
@@ -24,7 +23,7 @@ import math
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom._shipping import ship_by_value
@@ -88,17 +87,21 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         run, f"doc_id long, n_shingles long, set_0 long, set_1 long, {lanes}, bands array<long>")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) whose shingle sets are at least ``percent`` alike."""
+def _likely(percent: int) -> Column:
+    """Whether the sizes and signatures of sets a and b allow for the similarity."""
     least = percent / 100
     chance = least + (1 - least) / 4
     margin = 4 * math.sqrt(chance * (1 - chance) / HASHES) / 0.75
-    side = lambda s: sketches.select(F.col("doc_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ["n_shingles", *_SIGNATURE]])
-    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     differ = sum(F.bit_count(F.expr(f"(a_low_{i} ^ b_low_{i}) | (a_high_{i} ^ b_high_{i})")) for i in (0, 1))
-    likely = (1 - differ / HASHES - 0.25) / 0.75 >= least - margin
     sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
-    both = both.filter(sizes & likely).select("a", "b")
+    return sizes & ((1 - differ / HASHES - 0.25) / 0.75 >= least - margin)
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) whose shingle sets are at least ``percent`` alike."""
+    side = lambda s: sketches.select(F.col("doc_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ["n_shingles", *_SIGNATURE]])
+    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    both = both.filter(_likely(percent)).select("a", "b")
 
     def confirm(batches):
         last = None, None
@@ -146,20 +149,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         rows = rows.join(of("doc_id", "own"), "doc_id", "left").join(of("centre", "centres"), "centre", "left")
         return rows.select("band", "doc_id", "centre", F.coalesce("own", "doc_id").alias("own"), F.coalesce("centres", "centre").alias("centres"))
 
-    links = linked(members.groupBy(F.col("doc_id").alias("a")).agg((-F.max("centre")["col2"]).alias("b")))
-    components = _components(links)
-    links = cut_lineage(links.unionByName(linked(placed().filter("own != centres").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))))
+    links = linked(members.select(F.col("doc_id").alias("a"), (-F.col("centre.col2")).alias("b")))
     components = _components(links)
     rows = cut_lineage(placed())
     unsettled = rows.join(rows.filter("own != centres").select("band").distinct(), "band", "left_semi")
     met_texts = texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
     sized = unsettled.join(_common_shingles(met_texts, narrow, shingle_words), "doc_id")
-    side = lambda s: [F.col(c).alias(f"{s}_{c}") for c in ("own", "n_shingles", "common")]
+    sized = sized.join(sketches.select("doc_id", "bands", *_SIGNATURE), "doc_id")
+    side = lambda s: [F.col(c).alias(f"{s}_{c}") for c in ("own", "n_shingles", "common", "bands", *_SIGNATURE)]
     apart = sized.filter("own != centres").select("band", F.col("doc_id").alias("a"), *side("a"))
     others = sized.filter("doc_id != centre").select(F.col("band").alias("b_band"), F.col("doc_id").alias("b"), *side("b"))
     most = F.least("a_common", "b_common")
     possible = 100 * most >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - most)
-    more = linked(apart.join(others, (F.col("band") == F.col("b_band")) & (F.col("a_own") != F.col("b_own")) & possible))
+    once = F.col("band") == F.element_at(F.array_intersect("a_bands", "b_bands"), 1)
+    across = (F.col("band") == F.col("b_band")) & (F.col("a_own") != F.col("b_own")) & possible & _likely(percent) & once
+    more = linked(apart.join(others, across).select("a", "b"))
     if not more.isEmpty():
         components = _components(links.unionByName(more))
 
