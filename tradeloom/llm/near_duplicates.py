@@ -3,7 +3,9 @@
 Every document gets 112 minima of hashed shingles. They serve twice: groups of four form the keys of 28 bands, and
 their two lowest bits are packed into a signature of 224 bits. Documents that share a band key are candidates. Bit
 counts of the packed signatures estimate their similarity, corrected for equal bits by chance (one in four), and
-drop candidates more than four standard errors below the threshold. The rest are compared on their full shingle sets.
+drop candidates more than four standard errors below the threshold. So does a bound that is never wrong: each shingle
+flips one of 1024 bits, and two sets differ by at least as many shingles as their bits differ. It tells texts just below
+the threshold from links up to some 2000 words. The rest are compared on their full shingle sets.
 Two documents at a similarity of exactly 0.8 share no band once in 2.5 million times.
 
 Documents with equal shingle sets are merged first. In each bucket, sets are then compared with its centre alone: the
@@ -34,6 +36,7 @@ ROWS, BANDS = 4, 28
 HASHES = ROWS * BANDS
 _CHUNK = 4096
 _SIGNATURE = ["low_0", "low_1", "high_0", "high_1"]
+_FLIPPED = 1024
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -59,7 +62,7 @@ def _minima(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_0, set_1, signature columns, bands) for every document."""
+    """(doc_id, n_shingles, set_0, set_1, signature columns, flipped, bands) for every document."""
 
     def run(batches):
         random = np.random.default_rng(112)
@@ -79,12 +82,14 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 bits[:, :HASHES] = (minima >> np.uint64(bit)) & np.uint64(1)
                 packed = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
                 out[f"{name}_0"], out[f"{name}_1"] = packed[:, 0], packed[:, 1]
+            flipped = [np.bincount((s >> np.uint64(20)).astype(np.int64) % _FLIPPED, minlength=_FLIPPED) & 1 for s in sets]
+            out["flipped"] = [np.packbits(f.astype(np.uint8)).view(">i8").astype(np.int64) for f in flipped]
             out["bands"] = list(keys.view(np.int64))
             yield out
 
     lanes = ", ".join(f"{c} long" for c in _SIGNATURE)
     return docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
-        run, f"doc_id long, n_shingles long, set_0 long, set_1 long, {lanes}, bands array<long>")
+        run, f"doc_id long, n_shingles long, set_0 long, set_1 long, {lanes}, flipped array<long>, bands array<long>")
 
 
 def _likely(percent: int) -> Column:
@@ -94,12 +99,14 @@ def _likely(percent: int) -> Column:
     margin = 4 * math.sqrt(chance * (1 - chance) / HASHES) / 0.75
     differ = sum(F.bit_count(F.expr(f"(a_low_{i} ^ b_low_{i}) | (a_high_{i} ^ b_high_{i})")) for i in (0, 1))
     sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
-    return sizes & ((1 - differ / HASHES - 0.25) / 0.75 >= least - margin)
+    apart = sum(F.bit_count(F.expr(f"a_flipped[{i}] ^ b_flipped[{i}]")) for i in range(_FLIPPED // 64))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
+    return sizes & ((1 - differ / HASHES - 0.25) / 0.75 >= least - margin) & near
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose shingle sets are at least ``percent`` alike."""
-    side = lambda s: sketches.select(F.col("doc_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ["n_shingles", *_SIGNATURE]])
+    side = lambda s: sketches.select(F.col("doc_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ["n_shingles", "flipped", *_SIGNATURE]])
     both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     both = both.filter(_likely(percent)).select("a", "b")
 
@@ -153,16 +160,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     components = _components(links)
     rows = cut_lineage(placed())
     unsettled = rows.join(rows.filter("own != centres").select("band").distinct(), "band", "left_semi")
-    met_texts = texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
-    sized = unsettled.join(_common_shingles(met_texts, narrow, shingle_words), "doc_id")
-    sized = sized.join(sketches.select("doc_id", "bands", *_SIGNATURE), "doc_id")
-    side = lambda s: [F.col(c).alias(f"{s}_{c}") for c in ("own", "n_shingles", "common", "bands", *_SIGNATURE)]
+    sized = unsettled.join(sketches.select("doc_id", "n_shingles", "flipped", "bands", *_SIGNATURE), "doc_id")
+    side = lambda s: [F.col(c).alias(f"{s}_{c}") for c in ("own", "n_shingles", "flipped", "bands", *_SIGNATURE)]
     apart = sized.filter("own != centres").select("band", F.col("doc_id").alias("a"), *side("a"))
     others = sized.filter("doc_id != centre").select(F.col("band").alias("b_band"), F.col("doc_id").alias("b"), *side("b"))
-    most = F.least("a_common", "b_common")
-    possible = 100 * most >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - most)
     once = F.col("band") == F.element_at(F.array_intersect("a_bands", "b_bands"), 1)
-    across = (F.col("band") == F.col("b_band")) & (F.col("a_own") != F.col("b_own")) & possible & _likely(percent) & once
+    across = (F.col("band") == F.col("b_band")) & (F.col("a_own") != F.col("b_own")) & _likely(percent) & once
     more = linked(apart.join(others, across).select("a", "b"))
     if not more.isEmpty():
         components = _components(links.unionByName(more))
@@ -174,22 +177,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.expr("doc_id = component_id"))
 
 
-def _common_shingles(texts: DataFrame, sketches: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, common): how many of a document's shingles any other of the texts has as well. Two sets
-    can't share more than the smaller of their counts, which rules out most copies that were edited too much."""
-
-    def run(batches):
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                yield pd.DataFrame({"shingle": shingles(text, size).view(np.int64)}).assign(doc_id=doc_id)
-
-    held = texts.select("doc_id", "text").mapInPandas(run, "shingle long, doc_id long")
-    alone = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
-    alone = alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
-    counted = sketches.select("doc_id", "n_shingles").join(alone, "doc_id", "left")
-    return counted.select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
-
-
 def _components(links: DataFrame) -> DataFrame:
     """(doc_id, component) of the linked documents; a link's smaller id stands for the group of all linked to it."""
     member = links.select(F.col("a").alias("doc_id"), F.col("b").alias("group")).union(links.select("b", "b"))
