@@ -3,7 +3,9 @@ import duckdb
 from tests.test_properties import python_price
 from tradeloom.functions.text import duckdb_strip_unicode
 from tradeloom.operators.extract import listing_cards
-from tradeloom.plans import crawl
+from tradeloom.operators import classifier
+from tradeloom.plans import crawl, products
+from tradeloom.sources.json_files import read_listings
 
 
 def test_leaf_page_yield_matches_an_independent_count(spark, sf001):
@@ -30,3 +32,33 @@ def test_leaf_page_yield_matches_an_independent_count(spark, sf001):
         assert r.priced_cards == sum(1 for _, price, _ in cards if python_price(price) is not None)
         key = tuple(s.strip() for s in (r.category, r.sub_category, r.sub_sub_category))
         assert r.feed_rows == feed.get(key, 0)
+
+
+def test_stages_read_the_files_of_the_stage_before(spark, sf001, tmp_path):
+    subs, leaves, pending, out = (str(tmp_path / name) for name in ("subs", "leaves", "pending", "listings"))
+    crawl.crawl_categories(spark, sf001, subs)
+    found = crawl.crawl_leaves(spark, sf001, leaves, subcategories_path=subs)
+    listings = crawl.crawl_listings(spark, sf001, out, leaves_path=leaves)
+    built = products.clean_products(spark, sf001, listings_path=out).collect()
+    assert built and sorted(map(repr, built)) == sorted(map(repr, crawl.build_catalog(spark, sf001).collect()))
+
+    one = listings.select("sub_category").first().sub_category
+    found.filter(found.sub_category == one).write.json(pending)
+    again = crawl.crawl_listings(spark, sf001, out, leaves_path=pending)
+    assert {r.sub_category for r in again.collect()} == {one}
+
+
+def test_listing_files_keep_their_names(spark, tmp_path):
+    folder = tmp_path / "a folder"
+    folder.mkdir()
+    for name in ("b 1.jsonl", "c+2%.jsonl"):
+        (folder / name).write_text('{"product": "Pump"}\n')
+    rows = read_listings(spark, str(folder), "product STRING").collect()
+    assert {r.feed_file for r in rows} == {"b 1.jsonl", "c+2%.jsonl"}
+
+
+def test_classifier_learns_within_a_null_category(spark):
+    rows = [(None, "Pumps", "Steel", "steel pump")] * 2 + [(None, "Pumps", "Brass", "brass pump")] * 3
+    model = classifier.train(spark.createDataFrame(rows, "category STRING, sub_category STRING, sub_sub_category STRING, product STRING"))
+    asked = spark.createDataFrame([(1, None, "Pumps", "steel")], "id LONG, category STRING, sub_category STRING, product STRING")
+    assert classifier.predict(model, asked, "id").first().predicted_leaf == "Steel"

@@ -34,8 +34,9 @@ def train(labelled: DataFrame, leaf: str = "sub_sub_category") -> dict[str, Data
         .agg(F.count("*").alias("c"))
     leaves = docs.groupBy(*SCOPE, "leaf").agg(F.count("*").alias("d_l"),
                                               F.sum(F.size("_tokens")).alias("t_l"))
-    scope = counts.groupBy(*SCOPE).agg(F.count_distinct("token").alias("v_s")).join(
-        leaves.groupBy(*SCOPE).agg(F.sum("d_l").alias("d_s")), list(SCOPE))
+    vocabulary = counts.groupBy(*SCOPE).agg(F.count_distinct("token").alias("v_s")).alias("v")
+    totals = leaves.groupBy(*SCOPE).agg(F.sum("d_l").alias("d_s")).alias("t")
+    scope = vocabulary.join(totals, _eq("v", "t", SCOPE)).select("v.*", "d_s")
     return {"counts": counts, "leaves": leaves, "scope": scope}
 
 
@@ -56,7 +57,8 @@ def predict(model: dict[str, DataFrame], rows: DataFrame, id_col: str) -> DataFr
     hits = occ.join(c, _eq("o", "c", SCOPE) & (F.col("o.token") == F.col("c.token"))).select(
         F.col(f"o.{id_col}").alias(id_col), F.col("c.leaf").alias("leaf"), F.log(F.col("c.c") + 1).alias("_w"))
     matched = hits.groupBy(id_col, "leaf").agg(F.sum("_w").alias("_w"))
-    leaves = model["leaves"].join(model["scope"], list(SCOPE)).alias("l")
+    leaves = model["leaves"].alias("m").join(model["scope"].alias("s"), _eq("m", "s", SCOPE))
+    leaves = leaves.select("m.*", "v_s", "d_s").alias("l")
     base = n_tok.join(leaves, _eq("n", "l", SCOPE)).select(
         F.col(f"n.{id_col}").alias(id_col), F.col("l.leaf").alias("leaf"),
         (F.log(F.col("l.d_l") / F.col("l.d_s")) - F.col("n._n") * F.log(F.col("l.t_l") + F.col("l.v_s"))).alias("_b"))

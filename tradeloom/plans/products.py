@@ -11,8 +11,9 @@ from tradeloom.functions.text import trim_spaces
 from tradeloom.operators.history import HISTORY, merge_runs
 from tradeloom.operators.products import build_products, priced_listings as _priced, register_products
 from tradeloom.plans import _sql
-from tradeloom.schemas import PRODUCT_KEY, struct
+from tradeloom.schemas import PRODUCT_KEY, RAW_LISTINGS, struct
 from tradeloom.session import cut_lineage, scratch_path
+from tradeloom.sources.json_files import read_records
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.versioned import read_current, write_version
 
@@ -26,10 +27,12 @@ def products_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_products(_listings(spark, data_dir))
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, listings_path: str | None = None) -> DataFrame:
     """The flagship job: raw listings -> deduplicated products with parsed prices and leaf tags, as SQL view
-    ``products``. The listing table is read with its declared all-text schema, never inferred."""
-    return register_products(products_of(spark, data_dir), "products")
+    ``products``. The listings come from the JSON Lines files below ``listings_path``, if given, else from the stored
+    feed; both are read with their declared all-text schema, never inferred."""
+    listings = read_records(spark, listings_path, RAW_LISTINGS) if listings_path else _listings(spark, data_dir)
+    return register_products(build_products(listings), "products")
 
 
 CLEAN_PRODUCTS_SQL = f"WITH {_sql.PRODUCTS} SELECT * FROM products"
