@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from tradeloom._shipping import ship_by_value
 
-_REMEMBERED = 1_000_000
+#: Pieces that each Python process remembers, about 400 bytes each; an executor can have several such processes.
+_REMEMBERED = 100_000
 #: Letters up to U+024F that lower-case to a single letter; no token spans a run of them and the marks after it.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _WORD_AND_MARKS = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
