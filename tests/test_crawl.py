@@ -1,3 +1,7 @@
+import datetime as dt
+import json
+from urllib.parse import urljoin
+
 import duckdb
 
 from tests.test_properties import python_price
@@ -62,3 +66,50 @@ def test_classifier_learns_within_a_null_category(spark):
     model = classifier.train(spark.createDataFrame(rows, "category STRING, sub_category STRING, sub_sub_category STRING, product STRING"))
     asked = spark.createDataFrame([(1, None, "Pumps", "steel")], "id LONG, category STRING, sub_category STRING, product STRING")
     assert classifier.predict(model, asked, "id").first().predicted_leaf == "Steel"
+
+
+def test_resumed_crawl_takes_each_leaf_from_the_run_that_found_it_first(spark, sf001, tmp_path):
+    out, stop = str(tmp_path / "crawl"), dt.datetime(2026, 11, 9)
+    got = sorted(map(repr, crawl.resume_staged_crawl(spark, sf001, out, stop).collect()))
+    leaves = crawl.read_records(spark, f"{out}/leaves", crawl.LEAVES)
+    log = crawl.read_table(spark, sf001, "fetch_log")
+    early = log.filter(log.fetched_at <= crawl.timestamp_literal(stop))
+    late = log.join(crawl.ok_urls(early), "url", "left_anti").select(*log.columns)
+    expected = crawl.build_products(crawl.listings_from(leaves, early.unionByName(late)))
+    assert got and got == sorted(map(repr, expected.collect()))
+
+    crawl.crawl_listings(spark, sf001, f"{out}/listings/resumed", f"{out}/pending")
+    assert got == sorted(map(repr, products.clean_products(spark, sf001, f"{out}/listings").collect()))
+
+
+def test_a_crawl_stopped_before_it_began_leaves_everything_to_the_resumed_run(spark, sf001):
+    got = crawl.resume_staged_crawl(spark, sf001, stopped_at=dt.datetime(2000, 1, 1)).collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, crawl.build_catalog(spark, sf001).collect()))
+
+
+def test_refreshed_frontier_feeds_the_listing_crawl(spark, sf001, tmp_path):
+    leaves = crawl.refresh_leaf_frontier(spark, sf001, str(tmp_path / "next"))
+    lines = [json.loads(line) for f in (tmp_path / "next").glob("*.json") for line in f.read_text().splitlines()]
+    assert len(lines) == leaves.filter("status <> 'gone'").count() > 0
+    assert not crawl.crawl_listings(spark, sf001, leaves_path=str(tmp_path / "next")).isEmpty()
+
+
+def test_listing_lifespans_match_a_walk_over_the_responses(spark, sf001):
+    rows = duckdb.connect().execute(f"""
+        SELECT DISTINCT fetched_at, request_id, attempt, url, html FROM '{sf001}/fetch_log.parquet'
+        WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL AND NOT contains(lower(html), 'captcha')
+          AND contains(url, '/impcat/') ORDER BY ALL""").fetchall()
+    seen, now = {}, {}
+    for at, _, _, url, html in rows:
+        scheme, rest = url.split(":", 1)
+        page = f"{scheme.lower()}:{rest}"
+        now[page] = {urljoin("https://b2b.example/impcat/", link) for _, _, link in listing_cards(html) if link}
+        for link in now[page]:
+            seen.setdefault(link, []).append((at, page))
+    expected = {
+        link: (min(shown)[0], max(shown)[0], len({p for _, p in shown}), sum(link in now[p] for p in {p for _, p in shown}))
+        for link, shown in seen.items()
+    }
+    got = crawl.listing_lifespans(spark, sf001).collect()
+    assert {r.url: (r.first_seen, r.last_seen, r.pages, r.pages_now) for r in got} == expected
+    assert all(r.listed == (r.pages_now > 0) for r in got) and len(got) == len(expected)

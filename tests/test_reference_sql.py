@@ -10,7 +10,7 @@ from tradeloom.plans import crawl, fetch_analysis, listing_stats, products, publ
 
 JOBS = {
     products: ["clean_products", "priced_listings", "top_subcategories", "url_price_conflicts", "snapshot_diff",
-               "product_history", "run_summary", "price_changes_by_run"],
+               "product_history", "run_summary", "price_changes_by_run", "subcategory_price_index"],
     listing_stats: ["leaf_price_stats", "price_units", "cheapest_per_leaf", "price_ranks_in_leaf", "leaf_overlap",
                     "category_rollup", "unpriced_share", "feed_file_quality", "listing_duplicates",
                     "price_parse_audit", "price_outliers", "validate_listings"],
@@ -20,7 +20,7 @@ JOBS = {
     taxonomy: ["taxonomy_tree", "shared_subcategory_names", "leaf_url_conflicts", "claimed_vs_found",
                "partition_leaf_batches"],
     publishing: ["export_leaf_feed", "export_products_by_category", "upsert_products"],
-    crawl: ["reparse_subcategory_pages", "crawl_leaves"],
+    crawl: ["reparse_subcategory_pages", "crawl_leaves", "refresh_leaf_frontier"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 

@@ -266,3 +266,59 @@ w AS (SELECT url, run, lag(run) OVER (PARTITION BY url ORDER BY run) AS previous
              lag(price) OVER (PARTITION BY url ORDER BY run) AS previous_price, price FROM per)
 SELECT url, run, previous_run, previous_price, price, price - previous_price AS change
 FROM w WHERE previous_run IS NOT NULL AND price <> previous_price"""
+
+
+def subcategory_price_index(spark: SparkSession, data_dir: str, max_factor: float = 10) -> DataFrame:
+    """Price level of each sub-category from run to run, 100 in the first, over products priced in both runs.
+
+    The level moves by the geometric mean of the products' price ratios. Prices that differ by more than
+    ``max_factor`` are taken for misread texts and left out. The list of run dates, one for each crawl, is held by the
+    driver.
+    """
+    raw = _listings(spark, data_dir).select(
+        trim_spaces("sub_category").alias("sub_category"), trim_spaces("url").alias("url"),
+        parse_price("price").alias("price"), run_date().alias("run"))
+    runs = [r.run for r in raw.select("run").filter("run IS NOT NULL").distinct().orderBy("run").collect()]
+    dates = F.array(*[F.lit(r) for r in runs]).cast("array<date>")
+    lowest = (
+        raw.filter("run IS NOT NULL AND url <> '' AND price > 0").groupBy("sub_category", "url", "run")
+        .agg(F.min("price").alias("price")).withColumn("_n", F.array_position(dates, F.col("run")))
+    )
+    before = Window.partitionBy("sub_category", "url").orderBy("run")
+    pairs = lowest.withColumns({"_old": F.lag("price").over(before), "_old_n": F.lag("_n").over(before)})
+    matched = (F.col("_old_n") == F.col("_n") - 1) & (
+        F.greatest("price", "_old") <= max_factor * F.least("price", "_old"))
+    moves = pairs.groupBy("sub_category", "run").agg(
+        F.count_if(matched).alias("matched"), F.avg(F.when(matched, F.log(F.col("price") / F.col("_old")))).alias("_move"))
+    every = moves.select("sub_category").distinct().withColumns(
+        {"run": F.explode(dates), "matched": F.lit(0).cast("long"), "_move": F.lit(None).cast("double")})
+    so_far = Window.partitionBy("sub_category").orderBy("run")
+    return (
+        moves.unionByName(every).groupBy("sub_category", "run")
+        .agg(F.max("matched").alias("matched"), F.max("_move").alias("_move"))
+        .select("sub_category", "run", "matched",
+                (100 * F.exp(F.coalesce(F.sum("_move").over(so_far), F.lit(0.0)))).alias("price_index"))
+    )
+
+
+SUBCATEGORY_PRICE_INDEX_SQL = f"""WITH runs AS (
+  SELECT run, row_number() OVER (ORDER BY run) AS n FROM (SELECT DISTINCT {_sql.RUN_DATE} AS run FROM listing_feed)
+),
+lowest AS (
+  SELECT trim(sub_category, ' ') AS sub_category, trim(url, ' ') AS url, {_sql.RUN_DATE} AS run, min({_sql.PRICE}) AS price
+  FROM listing_feed WHERE trim(url, ' ') <> '' AND {_sql.PRICE} > 0 GROUP BY ALL
+),
+ratios AS (
+  SELECT a.sub_category, a.run, ln(a.price / b.price) AS move
+  FROM lowest a JOIN runs r ON a.run = r.run JOIN runs q ON q.n = r.n - 1
+  JOIN lowest b ON b.run = q.run AND b.url = a.url AND b.sub_category IS NOT DISTINCT FROM a.sub_category
+  WHERE greatest(a.price, b.price) <= 10 * least(a.price, b.price)
+),
+moves AS (
+  SELECT s.sub_category, r.run, count(m.move) AS matched, coalesce(avg(m.move), 0) AS move
+  FROM (SELECT DISTINCT sub_category FROM lowest) s CROSS JOIN runs r
+  LEFT JOIN ratios m ON m.run = r.run AND m.sub_category IS NOT DISTINCT FROM s.sub_category
+  GROUP BY ALL
+)
+SELECT sub_category, run, matched, 100 * exp(sum(move) OVER (PARTITION BY sub_category ORDER BY run)) AS price_index
+FROM moves"""
