@@ -3,10 +3,11 @@ import json
 from urllib.parse import urljoin
 
 import duckdb
+import pytest
 
 from tests.test_properties import python_price
 from tradeloom.functions.text import duckdb_strip_unicode
-from tradeloom.operators.extract import listing_cards
+from tradeloom.operators.extract import embedded_state, listing_cards
 from tradeloom.operators import classifier
 from tradeloom.plans import crawl, products
 from tradeloom.sources.json_files import read_listings
@@ -113,3 +114,19 @@ def test_listing_lifespans_match_a_walk_over_the_responses(spark, sf001):
     got = crawl.listing_lifespans(spark, sf001).collect()
     assert {r.url: (r.first_seen, r.last_seen, r.pages, r.pages_now) for r in got} == expected
     assert all(r.listed == (r.pages_now > 0) for r in got) and len(got) == len(expected)
+
+
+@pytest.mark.parametrize("state,status", [
+    ('{"mcats": [{"name": "Steel"}]}', "ok"),
+    ('{"a": 1, "a": 2, "mcats": [{"name": "Steel"}]}', "ok"),
+    ('{"mcats": [{"name": "Steel"}]} {"b": 2}', "bad_json"),
+    ('{"mcats": [{"name": "Steel"}]}, {"b": 2}', "bad_json"),
+    ('{"mcats": [{"name": "Steel"}]}, "b": {"c": 2}', "bad_json"),
+    ('{"mcats": [{"name": "Steel"}]}}, {"b": {"c": 2}', "bad_json"),
+    ('{"mcats": [}', "bad_json"),
+    ("{'mcats': [{'name': 'Steel'}]}", "bad_json"),
+    ('{"mcats": []}', "no_leaves"),
+])
+def test_embedded_state_must_be_one_object(spark, state, status):
+    page = f"<script>window.__INITIAL_STATE__ = {state};</script>"
+    assert embedded_state(spark.createDataFrame([("u", page)], "url STRING, html STRING")).first().state_status == status

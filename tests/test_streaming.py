@@ -1,4 +1,9 @@
-from tradeloom.schemas import struct
+import datetime as dt
+
+import pytest
+
+from tradeloom.schemas import FETCH_LOG, struct
+from tradeloom.streaming.jobs import batch_completion_stream
 from tradeloom.streaming.keyed_table import KeyedTable
 
 DDL = "k STRING, v BIGINT, t BIGINT"
@@ -29,3 +34,30 @@ def test_keyed_table_greatest_wins_even_when_late(spark, tmp_path):
     for i, rows in enumerate(batches):
         table.keep_greatest(i, spark.createDataFrame(rows, schema))
     assert {r.k: (r.v, r.t) for r in table.current().collect()} == {"a": (3, 20), "b": (1, 1)}
+
+
+def test_ready_batches_are_announced_once_despite_a_stop_between_the_writes(spark, tmp_path, monkeypatch):
+    landing, table, announced, progress = (str(tmp_path / n) for n in ("landing", "table", "announced", "progress"))
+    leaves = [("Machines", "Pumps", "Steel", "u1"), ("Machines", "Pumps", "Brass", "u2"), ("Machines", "Valves", "Ball", "u3")]
+    frontier = spark.createDataFrame(leaves, "category STRING, sub_category STRING, sub_sub_category STRING, sub_sub_category_url STRING")
+    columns = struct(FETCH_LOG)
+
+    def land(number, url):
+        known = {"request_id": number, "attempt": 1, "url": url, "status": 200, "html": "<p>", "fetched_at": dt.datetime(2026, 1, number)}
+        rows = spark.createDataFrame([tuple(known.get(c) for c in columns.fieldNames())], columns)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        batch_completion_stream(spark, frontier, landing, table, announced, progress).awaitTermination()
+
+    land(1, "u1")
+    run()
+    land(2, "u2")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedTable, "apply", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run()
+    run()
+    land(3, "u3")
+    run()
+    assert sorted(r.sub_category for r in spark.read.parquet(announced).collect()) == ["Pumps", "Valves"]

@@ -155,7 +155,7 @@ def embedded_state(pages: DataFrame, variable: str = STATE_VARIABLE) -> DataFram
 
     The first script element (comments are matched and skipped in the same pattern) whose text mentions
     ``variable`` is used; in it ``variable`` must be assigned with a literal space on both sides of ``=``, and the
-    object runs from ``{`` through the first ``};``. Status: ``no_state_script``, ``no_state_json``, ``bad_json``,
+    object runs from ``{`` through the first ``};`` and must be one JSON object, in which keys may repeat. Status: ``no_state_script``, ``no_state_json``, ``bad_json``,
     ``no_leaves`` or ``ok``.
     """
     scripts = F.regexp_extract_all(
@@ -164,7 +164,9 @@ def embedded_state(pages: DataFrame, variable: str = STATE_VARIABLE) -> DataFram
     first = F.try_element_at(F.filter(scripts, lambda s: s.contains(variable)), F.lit(1))
     text = F.regexp_extract(first, _state_regex(variable), 1)
     parsed = F.from_json(text, EMBEDDED_STATE)
-    valid = F.try_parse_json(text).isNotNull()
+    # Spark's JSON functions ignore text after a complete value; as a field followed by another, the text must be one value.
+    framed = F.from_json(F.concat(F.lit('{"state":'), text, F.lit(',"end":1}')), "map<string,string>", {"allowSingleQuotes": "false"})
+    valid = F.coalesce((F.size(framed) == 2) & (framed["end"] == "1"), F.lit(False))
     status = (
         F.when(first.isNull(), "no_state_script")
         .when(text == "", "no_state_json")
