@@ -31,16 +31,17 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of each document."""
     copies = near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources with weights 3, 1 and 2 to one and a half times their words; a document that the mix takes
-    twice comes twice."""
+    twice comes twice. Documents without words take nothing from the budget and come once."""
     mixed = mix_sources(docs, weights=[3, 1, 2], budget=1.5, max_passes=2)
-    times = mixed.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).filter("times > 0")
+    passes = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(1)).cast("int")
+    times = mixed.select("doc_id", passes.alias("times")).filter("times > 0")
     return docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
 
 
