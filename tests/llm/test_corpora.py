@@ -135,3 +135,22 @@ def test_secret_scan_learns_from_checked_findings(spark):
     judged = secret_scan.scan(docs, checked).collect()
     assert all(r.is_secret == (r.doc_id < 40) for r in judged) and len(judged) == 80
     assert re.fullmatch("[0-9a-f]{64}", judged[0].value_sha256)
+
+
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # The credentials are made up for this test.
+    texts = [
+        '{"aws_secret_access_key":"wJalrXUtnFEMIK7MDENGbPxRfiCY","user":"someone","db_password":"hunter2x"}',
+        "https://internal-service.example/?token=9f86d081884c7d65&page=2&secret=correcthorse",
+        "a=1f3870be274f6c49;b=b3e31a0661d9a9f5==;c=short",
+        "password = swordfish and 'api_key': 'opensesame' but colour: crimson",
+    ]
+    found = {}
+    for r in secret_scan.candidates(docs_of(spark, texts)).collect():
+        found.setdefault(r.doc_id, set()).add(r.value)
+    assert found[0] == {"wJalrXUtnFEMIK7MDENGbPxRfiCY", "hunter2x"}
+    assert found[1] == {"9f86d081884c7d65", "correcthorse"}
+    assert found[2] == {"1f3870be274f6c49", "b3e31a0661d9a9f5=="}
+    assert found[3] == {"swordfish", "opensesame"}
+    described = secret_scan.describe(secret_scan.candidates(docs_of(spark, texts)), spark.createDataFrame([], "part STRING"))
+    assert all(r.assigned == 1 and r.named == (r.doc_id != 2) for r in described.collect())

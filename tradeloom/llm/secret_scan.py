@@ -1,6 +1,7 @@
 """Find secrets such as passwords, tokens and keys in texts, with a random forest that sorts out false findings.
 
-Candidates are runs of at least 12 letters, digits and ``+/_=-`` with a digit among them. The forest judges each by its
+Candidates are all runs of at least 12 letters, digits and ``+/_-`` with a digit among them, and any run that is assigned
+to a name of a credential, however short. A word such as a line of compact JSON can hold many. The forest judges each by its
 length, its mix of characters, how often it changes between kinds of characters, how much of it dictionary words cover,
 whether it is part of a path or address, and whether it follows an assignment or a word that names a credential. It is
 trained on findings that were checked before. The dictionary is made of the words that occur at least ``min_count``
@@ -19,23 +20,42 @@ from pyspark.sql import functions as F
 
 from tradeloom.session import cut_lineage
 
-VALUE = r"([A-Za-z0-9+/_=-]{12,})"
+#: A word falls into runs of characters that values are made of and what stands between them.
+PIECE = r"([A-Za-z0-9+/_-]+|[^A-Za-z0-9+/_-]+)"
+#: What stands between a name and its value.
+ASSIGNS = r"^[\])\"'\\]*[=:]+>?[\[(\"'\\]*$"
 #: Words that name a credential in front of its value.
 NAMES = "api|auth|credential|key|passphrase|passwd|password|pwd|secret|token"
 FEATURES = ["length", "digits", "capitals", "changes", "covered", "in_path", "assigned", "named"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, value, word, before) for every candidate; ``place`` counts words from 0, ``before`` is the two
-    words in front."""
+    """(doc_id, place, value, word, before) for every candidate; ``place`` counts words from 0, ``word`` is the value with
+    the two pieces of its word on either side, ``before`` is the two words in front."""
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
-    found = docs.select("doc_id", words.alias("words"), F.posexplode(words).alias("place", "word"))
-    found = found.filter((F.length("word") >= 12) & F.col("word").rlike(r"\d"))
+    # In two steps, or a text would be split again for each of its words.
+    found = docs.select("doc_id", words.alias("words")).select("doc_id", "words", F.posexplode("words").alias("place", "word"))
+    last = F.get("words", F.col("place") - 1)
     before = F.concat_ws(" ", F.slice("words", F.greatest(F.col("place") - 1, F.lit(1)), F.least(F.col("place"), F.lit(2))))
-    found = found.select("doc_id", "place", "word", before.alias("before"))
-    # What follows an assignment is the value, not its name.
-    bare = F.regexp_replace("word", r"^[A-Za-z_.-]{1,40}[=:]+", "")
-    return found.withColumn("value", F.regexp_extract(bare, VALUE, 1)).filter(F.col("value").rlike(r"\d"))
+    follows = (last.endswith("=") | last.endswith(":") | last.endswith("=>")) & before.rlike(rf"(?i)({NAMES})[\w.-]*[\])\"'\\]*\s?[=:]+>?$")
+    within = F.col("word").rlike("[=:]") & F.col("word").rlike(f"(?i)({NAMES})")
+    found = found.filter(((F.length("word") >= 12) & F.col("word").rlike(r"\d")) | within | F.coalesce(follows, F.lit(False)))
+    found = found.select("doc_id", "place", before.alias("before"), F.coalesce(follows, F.lit(False)).alias("follows"),
+                         F.regexp_extract_all("word", F.lit(PIECE), 1).alias("pieces"))
+
+    def judged(piece: Column, i: Column) -> Column:
+        piece_at = lambda n: F.coalesce(F.get("pieces", i + n), F.lit(""))
+        assigned = piece_at(-1).rlike(ASSIGNS) & piece_at(-2).rlike(f"(?i)({NAMES})")
+        first = F.col("follows") & ((i == 0) | ((i == 1) & ~piece_at(-1).rlike(r"\w")))
+        # Signs of equality at the end of a value fill it up, unless another value follows them.
+        filled = F.when(piece_at(1).rlike(ASSIGNS) & (piece_at(2) != ""), "").otherwise(F.regexp_extract(piece_at(1), "^={1,2}", 0))
+        long = (F.length(piece) >= 12) & piece.rlike("[0-9]")
+        return F.struct(
+            F.concat(piece, filled).alias("value"), F.array_join(F.slice("pieces", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)) + 3), "").alias("word"),
+            (piece.rlike("^[A-Za-z0-9+/_-]") & (long | assigned | first)).alias("counts"))
+
+    kept = F.filter(F.transform("pieces", judged), lambda x: x["counts"])
+    return found.select("doc_id", "place", "before", F.explode(kept).alias("found")).select("doc_id", "place", "found.value", "found.word", "before")
 
 
 def dictionary(docs: DataFrame, min_count: int = 20) -> DataFrame:
@@ -54,7 +74,7 @@ def describe(found: DataFrame, known_words: DataFrame) -> DataFrame:
         "length": F.length("value").cast("double"), "digits": share("[0-9]"), "capitals": share("[A-Z]"), "changes": changes,
         "covered": F.coalesce(F.col("_letters") / F.length("value"), F.lit(0.0)),
         "in_path": F.col("word").rlike(r"[/\\@]|\w\.\w").cast("double"),
-        "assigned": (F.col("word").rlike(r"^[\w.-]+[=:]+.") | F.col("before").rlike(r"[=:]$")).cast("double"),
+        "assigned": (F.col("word").rlike(r"^[\w+/-]+[\])\"'\\]*[=:]+.") | F.col("before").rlike(r"[=:]>?$")).cast("double"),
         "named": F.concat_ws(" ", "before", F.regexp_extract("word", "^([^=:]*)[=:]", 1)).rlike(f"(?i)({NAMES})").cast("double"),
     }).drop("_letters")
 
