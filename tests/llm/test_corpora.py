@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from tradeloom.llm import languages, mixing, near_duplicates, quality, repeated_lines, secret_scan, top_k
@@ -38,6 +39,24 @@ def test_lines_come_back_when_their_keeper_goes(spark):
     assert repeated_lines.drop_repeated_lines(docs.limit(0), repeated_lines.insert(None, docs.limit(0))).count() == 0
 
 
+def test_a_line_falsely_taken_for_seen_leaves_the_marks_of_others(spark):
+    key = lambda text: xxhash.xxh3_128_digest(text.lower().encode())
+    high = lambda texts: np.array([int.from_bytes(key(t)[:8], "big") for t in texts], dtype=np.uint64)
+    shard = lambda text: int.from_bytes(key(text)[8:], "big", signed=True) % int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = [t for t in (f"a line that stays {i}" for i in range(8_000)) if shard(t) == 0]
+    seen = repeated_lines.CuckooFilter()
+    seen.add(high(held))
+    others = [f"a line that goes {i}" for i in range(300_000)]
+    mistaken = [t for t, known in zip(others, seen.contains(high(others))) if known and shard(t) == 0]
+    assert mistaken
+    texts = ["\n".join(held), "\n".join(mistaken), "\n".join(held)]
+    docs = docs_of(spark, texts)
+    index = repeated_lines.insert(repeated_lines.insert(None, docs.filter("doc_id = 0")), docs.filter("doc_id = 1"))
+    index = repeated_lines.insert(repeated_lines.remove(index, docs.filter("doc_id = 1")), docs.filter("doc_id = 2"))
+    last = repeated_lines.drop_repeated_lines(docs.filter("doc_id = 2"), index).first()
+    assert last.n_dropped == len(held)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(5)
     base = [[str(pick.randint(0, 10 ** 6)) for _ in range(60)] for _ in range(4)]

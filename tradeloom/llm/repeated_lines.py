@@ -180,7 +180,10 @@ def remove(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     gone = index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     kept = cut_lineage(index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
     shard = F.pmod("key_low", F.lit(index.shards)).cast("int").alias("shard")
-    unused = gone.select(*_KEY).distinct().join(kept.select(*_KEY), _KEY, "left_anti").select(shard, "key_high")
+    # A key that the filter took for seen was never added to it, and its mark is another line's. All such keys are among
+    # the repeated ones, which are counted exactly whatever the filter holds.
+    unused = gone.select(*_KEY).distinct().join(kept.select(*_KEY), _KEY, "left_anti").join(index.repeated, _KEY, "left_anti")
+    unused = unused.select(shard, "key_high")
 
     def clear(batches):
         held = None
