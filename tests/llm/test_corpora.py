@@ -57,6 +57,14 @@ def test_a_line_falsely_taken_for_seen_leaves_the_marks_of_others(spark):
     assert last.n_dropped == len(held)
 
 
+def test_signature_estimate_spares_links_at_the_threshold(spark):
+    # 36 of 112 minima differ, five standard errors more than expected of two texts that are 80 % alike.
+    sides = {f"{s}_n_shingles": 500 for s in "ab"} | {f"{s}_{n}": 0 for s in "ab" for n in near_duplicates._SIGNATURE}
+    row = spark.createDataFrame([sides | {"a_low_0": 2 ** 36 - 1}])
+    row = row.withColumns({f"{s}_flipped": F.array_repeat(F.lit(0).cast("long"), 16) for s in "ab"})
+    assert row.select(near_duplicates._likely(80)).first()[0]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(5)
     base = [[str(pick.randint(0, 10 ** 6)) for _ in range(60)] for _ in range(4)]

@@ -3,10 +3,10 @@
 Every document gets 112 minima of hashed shingles. They serve twice: groups of four form the keys of 28 bands, and
 their two lowest bits are packed into a signature of 224 bits. Documents that share a band key are candidates. Bit
 counts of the packed signatures estimate their similarity, corrected for equal bits by chance (one in four), and
-drop candidates more than four standard errors below the threshold. So does a bound that is never wrong: each shingle
+drop candidates more than six standard errors below the threshold. So does a bound that is never wrong: each shingle
 flips one of 1024 bits, and two sets differ by at least as many shingles as their bits differ. It tells texts just below
 the threshold from links up to some 2000 words. The rest are compared on their full shingle sets.
-Two documents at a similarity of exactly 0.8 share no band once in 2.5 million times.
+Two documents at a similarity of exactly 0.8 share no band once in 2.5 million times; the estimate drops fewer still.
 
 Documents with equal shingle sets are merged first. In each bucket, sets are then compared with its centre alone: the
 one that meets the most sets in all of its buckets, as the original of many copies does. Only sets that this leaves in
@@ -96,7 +96,7 @@ def _likely(percent: int) -> Column:
     """Whether the sizes and signatures of sets a and b allow for the similarity."""
     least = percent / 100
     chance = least + (1 - least) / 4
-    margin = 4 * math.sqrt(chance * (1 - chance) / HASHES) / 0.75
+    margin = 6 * math.sqrt(chance * (1 - chance) / HASHES) / 0.75
     differ = sum(F.bit_count(F.expr(f"(a_low_{i} ^ b_low_{i}) | (a_high_{i} ^ b_high_{i})")) for i in (0, 1))
     sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
     apart = sum(F.bit_count(F.expr(f"a_flipped[{i}] ^ b_flipped[{i}]")) for i in range(_FLIPPED // 64))
