@@ -85,6 +85,14 @@ def test_main_text_leaves_out_what_stands_around_the_article():
     assert page_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_keeps_all_blocks_of_a_flat_page():
+    blocks = ["<h1>Head</h1>", *(f"<p>{i} {'plain words ' * 16}</p>" for i in range(10)), "<h2>Part</h2>", "<p>Short.</p>",
+              "<p>See <a href=/x>this page</a> and <a href=/y>that one</a>.</p>"]
+    lines = ["Head", *(f"{i} {'plain words ' * 16}".strip() for i in range(10)), "Part", "Short.", "See this page and that one."]
+    for page in ("<html><body><nav>Menu</nav>%s<footer>2026</footer></body></html>", "%s"):
+        assert page_text.main_text(page % "".join(blocks)).split("\n") == lines
+
+
 def test_page_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, None, None)], "page_id INT, html STRING, text STRING")
     assert [tuple(r) for r in page_text.extract_main_text(pages).collect()] == [(1, "a"), (1, "")]

@@ -1,9 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page's elements are scored by characters per tag, adjusted for links: text inside links counts against an element.
-The element whose children's densities add up to the most holds the article; the lowest density on the path from the
-body to it is the threshold that parts of the article must reach when the body itself comes out on top. Elements
-that never hold article text (menus, headers and footers of the page, sidebars, notices, adverts, forms, scripts,
+The element whose children's densities add up to the most holds the article, with all of its blocks.
+Elements that never hold article text (menus, headers and footers of the page, sidebars, notices, adverts, forms, scripts,
 styles, reader comments) are left out before scoring, whether marked by their tag, their role or a word of their class
 or id.
 
@@ -112,7 +111,7 @@ def _score(order: list[_Scored], body: _Scored) -> None:
             s.parent.total += s.density
 
 
-def _blocks(top: _Scored, threshold: float) -> list[str]:
+def _blocks(top: _Scored) -> list[str]:
     lines, line = [], []
 
     def end():
@@ -133,7 +132,7 @@ def _blocks(top: _Scored, threshold: float) -> list[str]:
             line.append(part)
         elif part.node.tag == "br":
             line.append(" ")
-        elif len(stack) > 1 or part.density >= threshold:
+        else:
             flows = part.node.tag in INLINE
             if not flows:
                 end()
@@ -149,10 +148,6 @@ def main_text(html: str | None) -> str:
     _score(order, body)
     named = [s for s in order if s.node.tag in ("article", "main") and s.chars]
     best = max(order, key=lambda s: s.total)
-    path, threshold = best, math.inf
-    while path is not None:
-        threshold = min(threshold, path.density)
-        path = None if path is body else path.parent
     # An article holds all of its blocks, however the densest of them are nested in it.
     around = best
     while around is not None and around not in named:
@@ -162,10 +157,10 @@ def main_text(html: str | None) -> str:
     while around is not None and any(s in named for s in _above(around)):
         around = next(s for s in _above(around) if s in named)
     if around is not None:
-        return "\n".join(_blocks(around, 0.0))
+        return "\n".join(_blocks(around))
     if best.node.tag in ("p", "pre", "blockquote", "ul", "ol", "table", "tr", "li") and best.parent is not None and best is not body:
         best = best.parent
-    return "\n".join(_blocks(best, min(threshold, best.density) if best is body else 0.0))
+    return "\n".join(_blocks(best))
 
 
 def _above(scored: _Scored):
