@@ -93,6 +93,17 @@ def test_main_text_keeps_all_blocks_of_a_flat_page():
         assert page_text.main_text(page % "".join(blocks)).split("\n") == lines
 
 
+def test_main_text_looks_into_wrappers():
+    text = "".join(f"<p>{i} {'plain words ' * 9}</p>" for i in range(4))
+    want = "\n".join(f"{i} {'plain words ' * 9}".strip() for i in range(4))
+    around = "<div class=sidebar>Side <a href=/>links</a></div><div id=comments>%s</div>" % ("<p>Someone says more than the article.</p>" * 30)
+    for name in ("content has-sidebar", "no-sidebar", "header-fixed", "widget"):
+        for outer in ("%s", "<main>%s</main>", "<article>%s</article>", "<form id=page>%s</form>"):
+            assert page_text.main_text("<body>" + outer % f"<div class='{name}'>{text}{around}</div>") == want, (name, outer)
+        page = f"<body><form><div class='{name}'><article>{text}</article>{around}</div></form>"
+        assert page_text.main_text(page) == want, name
+
+
 def test_page_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, None, None)], "page_id INT, html STRING, text STRING")
     assert [tuple(r) for r in page_text.extract_main_text(pages).collect()] == [(1, "a"), (1, "")]

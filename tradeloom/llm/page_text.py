@@ -4,7 +4,8 @@ A page's elements are scored by characters per tag, adjusted for links: text ins
 The element whose children's densities add up to the most holds the article, with all of its blocks.
 Elements that never hold article text (menus, headers and footers of the page, sidebars, notices, adverts, forms, scripts,
 styles, reader comments) are left out before scoring, whether marked by their tag, their role or a word of their class
-or id.
+or id. An element that holds the page's article or most of its text is a wrapper, whatever its marks say; its children
+are judged in its place.
 
 Within the article each block of text is one line: character references are decoded, white space becomes one space
 and empty blocks are dropped. Null and empty pages, and pages without text, give an empty text. Pages are parsed one
@@ -28,7 +29,7 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 NEVER_TEXT = frozenset(
-    "aside audio button canvas datalist dialog embed fieldset footer form head iframe input math menu nav noframes "
+    "aside audio button canvas datalist dialog embed fieldset footer head iframe input math menu nav noframes "
     "noscript object script select style svg template textarea title video".split()
 )
 PAGE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -39,12 +40,51 @@ BOILERPLATE = frozenset(
     "promoted promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Those among them that mark texts by others, which can be longer than the article.
+BY_OTHERS = frozenset("comment comments disqus related replies respond".split())
+#: Parts of a name such as ``no-sidebar`` that tell what an element has beside it, not what it is.
+BESIDE = ("has-", "has_", "no-", "no_", "with-", "with_", "without-", "without_")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _around(node: Element, in_article: bool) -> bool:
+def _never_shown(node: Element) -> bool:
+    return node.tag in NEVER_TEXT or "hidden" in node.attrs or (node.get("aria-hidden") or "").lower() == "true"
+
+
+def _wrappers(root: Element) -> set[Element]:
+    """The elements that hold the page's article or most of its text outside links."""
+    order, places = [(root, -1, False, False)], [0]
+    while places:
+        place = places.pop()
+        node, _, in_link, by_others = order[place]
+        for child in node.children:
+            if not isinstance(child, str) and not _never_shown(child):
+                places.append(len(order))
+                order.append((child, place, in_link or child.tag == "a", by_others or bool(BY_OTHERS & _marks(child))))
+    chars = [0 if in_link else sum(len("".join(c.split())) for c in node.children if isinstance(c, str)) for node, _, in_link, _ in order]
+    for place in range(len(order) - 1, 0, -1):
+        node, above, _, by_others = order[place]
+        if not by_others or order[above][3]:
+            chars[above] += chars[place]
+    found = {node for (node, _, _, by_others), n in zip(order, chars) if 2 * n > chars[0] and not by_others}
+    # Teasers and comments can be articles too, so only the longest article outside of comments counts.
+    articles = [i for i, (node, _, _, by_others) in enumerate(order) if node.tag == "article" and not by_others]
+    longest = max(articles, key=chars.__getitem__, default=0)
+    held = [i for i, (node, *_) in enumerate(order) if node.tag == "main"] + ([longest] if 4 * chars[longest] >= chars[0] else [])
+    for place in held:
+        while place > 0:
+            place = order[place][1]
+            found.add(order[place][0])
+    return found
+
+
+def _around(node: Element, in_article: bool, wrappers: set[Element]) -> bool:
     """Whether the element belongs to what stands around an article."""
-    if node.tag in NEVER_TEXT or "hidden" in node.attrs or (node.get("aria-hidden") or "").lower() == "true":
+    if _never_shown(node):
+        return True
+    if node in wrappers:
+        return False
+    if node.tag == "form":
         return True
     if node.tag in ("html", "body", "article", "main"):
         # A comment is often an article of its own inside a list of comments.
@@ -60,7 +100,7 @@ def _marks(node: Element) -> frozenset[str]:
 
 
 def _split_names(names: str) -> frozenset[str]:
-    return frozenset(w.lower() for w in _WORDS.findall(names))
+    return frozenset(w.lower() for name in names.split() if not name.lower().startswith(BESIDE) for w in _WORDS.findall(name))
 
 
 class _Scored:
@@ -74,7 +114,7 @@ class _Scored:
 
 def _scored_tree(root: Element) -> list[_Scored]:
     """The page's elements without what stands around an article, parents first."""
-    top = _Scored(root, None)
+    top, wrappers = _Scored(root, None), _wrappers(root)
     order, stack = [top], [(top, False, False)]
     while stack:
         scored, in_article, in_link = stack.pop()
@@ -84,7 +124,7 @@ def _scored_tree(root: Element) -> list[_Scored]:
                 scored.chars += n
                 scored.link_chars += n if in_link else 0
                 scored.parts.append(child)
-            elif not _around(child, in_article):
+            elif not _around(child, in_article, wrappers):
                 below = _Scored(child, scored)
                 scored.parts.append(below)
                 order.append(below)
