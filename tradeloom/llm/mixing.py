@@ -42,8 +42,8 @@ def source_targets(sizes: DataFrame, weights: list[float], budget: float, max_pa
     whole = filled.agg(F.sum("source_size").alias("_words"), F.sum("_weight").alias("_weights"))
     level = (budget * F.col("_words") - (F.col("_given") - F.col("_most"))) / (F.col("_weights") - (F.col("_done") - F.col("_weight")))
     levels = filled.join(F.broadcast(whole), F.lit(True)).withColumn("_level", level)
-    # The first source that doesn't run dry sets the level for itself and all after it.
-    reached = levels.filter("_full_at >= _level").agg(F.min_by("_level", "_full_at").alias("_reached"))
+    # The first source that doesn't run dry sets the level for itself and all after it; later ones would give lower levels.
+    reached = levels.filter("_full_at >= _level").agg(F.max("_level").alias("_reached"))
     return filled.join(F.broadcast(reached), F.lit(True)).select(
         "source", "source_size",
         F.least(F.col("_most").cast("double"), F.coalesce(F.col("_reached") * F.col("_weight"), F.col("_most").cast("double"))).alias("target"))
