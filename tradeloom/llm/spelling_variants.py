@@ -30,6 +30,8 @@ from tradeloom.session import cut_lineage
 LETTERS = r"[A-Za-z\x{C0}-\x{FF}]+"
 #: Letters are counted in as many classes, by code point; the first letters of longer words count, as given.
 CLASSES, COUNTED = 32, 64
+#: Words in a leaf of the trees that tasks grow.
+LEAF = 128
 
 
 def letters_of(words: pd.Series, length: int) -> np.ndarray:
@@ -83,6 +85,12 @@ def reach(tree, points: np.ndarray, edited: bool) -> Iterator[tuple[int, np.ndar
             todo.append((branch, rows[goes], after))
 
 
+def odd_letters(counts: np.ndarray) -> np.ndarray:
+    """A bit for each letter class that occurs an odd number of times, in the whole and in the first half. Words within an L1
+    distance of two, in both, differ in four bits at most."""
+    return np.packbits(counts % 2 == 1, axis=1).view("<u8")[:, 0]
+
+
 def one_edit(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     """Whether the words of each row, of one length or one letter apart, differ by exactly one edit."""
     length = shorter.shape[1]
@@ -98,19 +106,22 @@ def _near_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
     length = int(cell["length"].iloc[0])
     letters = letters_of(cell["word"][cell["held"]], length)
     leaves: list[np.ndarray] = []
-    tree = grow(letter_counts(letters, length), 64, leaves)
+    counts = letter_counts(letters, length)
+    tree, bits = grow(counts, LEAF, leaves), odd_letters(counts)
     names, uses = cell["word"].to_numpy(object), cell["n"].to_numpy()
     places, pairs = np.flatnonzero(cell["held"]), [np.zeros((2, 0), np.int64)]
     sizes = cell["word"].str.len().to_numpy()
     for size in np.unique(sizes):
         asking = np.flatnonzero(sizes == size)
         asked = letters_of(cell["word"].iloc[asking], int(size))
-        at_once = max(1, 2 ** 22 // (64 * int(size)))
-        for low in range(0, len(asking), at_once):
-            for leaf, rows in reach(tree, letter_counts(asked[low:low + at_once], length), edited=True):
-                for start in range(0, len(leaves[leaf]), 64):
-                    others = leaves[leaf][start:start + 64]
-                    a, b = np.repeat(low + rows, len(others)), np.tile(others, len(rows))
+        for low in range(0, len(asking), 8192):
+            points = letter_counts(asked[low:low + 8192], length)
+            own_bits = odd_letters(points)
+            for leaf, rows in reach(tree, points, edited=True):
+                for start in range(0, len(leaves[leaf]), LEAF):
+                    others = leaves[leaf][start:start + LEAF]
+                    a, b = np.nonzero(np.bitwise_count(own_bits[rows, None] ^ bits[others]) <= 4)
+                    a, b = low + rows[a], others[b]
                     near = one_edit(letters[b], asked[a])
                     pairs.append(np.stack([asking[a[near]], places[b[near]]]))
                     if size > length:
@@ -119,7 +130,7 @@ def _near_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"word": names[word], "near": names[near], "near_n": uses[near]})
 
 
-def near_words(words: DataFrame, cell_size: int = 2000, sample_size: int = 20_000) -> DataFrame:
+def near_words(words: DataFrame, cell_size: int = 8000, sample_size: int = 20_000) -> DataFrame:
     """(word, near, near_n) for all pairs of ``words`` (word, n; each once) that are one edit apart, both ways."""
     total = words.count()
     share = min(1.0, sample_size / max(total, 1))
