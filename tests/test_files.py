@@ -3,7 +3,7 @@ import os
 
 import pytest
 from tradeloom.operators.merge import upsert
-from tradeloom.schemas import LEAVES, PRODUCT_SNAPSHOT, RAW_LISTINGS, struct
+from tradeloom.schemas import LEAVES, LISTING_FEED, PRODUCT_SNAPSHOT, RAW_LISTINGS, struct
 from tradeloom.sources.batches import batch_manifest, write_partitioned
 from tradeloom.sources.json_files import read_json_array, read_listings, write_json_lines
 from tradeloom.sources.seeds import read_seed_urls
@@ -174,6 +174,19 @@ def test_product_history_rerun_changes_nothing(spark, sf001, tmp_path):
     assert len(list((tmp_path / "history" / "history").glob("version=*"))) == 1
 
 
+def test_product_history_sees_a_repeated_row_change(spark, tmp_path):
+    """Made-up listings: one row stands twice in its file, and both copies move to another leaf."""
+    from tradeloom.plans.products import product_history
+
+    def land(leaf):
+        rows = [("M", "Pumps", leaf, "pump", "5", "/pump", "listings/run=2026-01-01/batch-1.jsonl")] * 2
+        folder = tmp_path / leaf
+        spark.createDataFrame(rows, struct(LISTING_FEED)).write.parquet(str(folder / "listing_feed.parquet"))
+        return [r.sub_sub_categories for r in product_history(spark, str(folder), str(tmp_path / "history")).collect()]
+
+    assert land("old") == ["old"] and land("new") == ["new"]
+
+
 def test_reused_export_folders_hold_the_current_feed_only(spark, tmp_path):
     from tradeloom.plans.publishing import export_products_by_category
     from tradeloom.plans.taxonomy import partition_leaf_batches

@@ -3,9 +3,13 @@ slug reads reach the scan."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradeloom.operators.extract import embedded_state
+from tradeloom.operators.fetchlog import latest_responses
+from tradeloom.operators.frontier import pages_for
+from tradeloom.sources.tables import read_table
 from tradeloom.plans import fetch_analysis, products, publishing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
@@ -44,6 +48,28 @@ def test_fetch_time_range_reaches_the_scan(spark, sf001):
     assert "LessThanOrEqual(fetched_at" in plan and "GreaterThanOrEqual(fetched_at" in plan
 
 
+def _nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_bodies_move_only_after_the_latest_response_is_chosen(spark, sf001, threshold):
+    fetch = read_table(spark, sf001, "fetch_log")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        for df in (pages_for(fetch, fetch.select("url")), fetch_analysis.fresh_pages(spark, sf001), latest_responses(fetch)):
+            plan = df._jdf.queryExecution().executedPlan().initialPlan()
+            aggregates = [n for n in _nodes(plan) if "Aggregate" in n.nodeName() and "max(struct(fetched_at" in n.toString().replace("named_struct", "struct").split("\n")[0]]
+            assert aggregates and not any("html" in n.children().apply(0).output().toString() for n in aggregates)
+            moved = [n for n in _nodes(plan) if n.nodeName() == "Exchange" and "html" in n.output().toString()]
+            assert len(moved) <= (1 if threshold == "10MB" else 4)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_reading_one_category_prunes_partitions(spark, sf001, tmp_path):
     out = os.path.join(str(tmp_path), "by-category")
     publishing.export_products_by_category(spark, sf001, out).collect()

@@ -1,10 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeloom.schemas import FETCH_LOG, struct
+from tradeloom.streaming.catalog import live_catalog_stream, live_products
 from tradeloom.streaming.jobs import batch_completion_stream
 from tradeloom.streaming.keyed_table import KeyedTable
+from tradeloom.streaming.windows import ResponseWindows
 
 DDL = "k STRING, v BIGINT, t BIGINT"
 
@@ -61,3 +64,68 @@ def test_ready_batches_are_announced_once_despite_a_stop_between_the_writes(spar
     land(3, "u3")
     run()
     assert sorted(r.sub_category for r in spark.read.parquet(announced).collect()) == ["Pumps", "Valves"]
+
+
+def _leaf_page(*products):
+    """A made-up leaf page with one card for each (name, price)."""
+    cards = "".join(f'<li class="mListPrc"><a href="/{n}"></a><h3>{n}</h3><span class="prc cp tcur">{p}</span></li>' for n, p in products)
+    return f'<div class="absltdiv bgw"><ul>{cards}</ul></div>'
+
+
+def test_live_catalog_takes_back_what_newer_pages_no_longer_show(spark, tmp_path, monkeypatch):
+    landing, table, progress = (str(tmp_path / n) for n in ("landing", "table", "progress"))
+    leaves = spark.createDataFrame([("M", "Pumps", "Steel", "u1"), ("M", "Pumps", "Brass", "u2"), ("M", "Pumps", "Brass", "u2"), ("M", "Pumps", None, "u3")],
+                                   "category STRING, sub_category STRING, sub_sub_category STRING, sub_sub_category_url STRING")
+
+    def land(*rows):
+        known = [{"request_id": day, "attempt": 1, "url": url, "status": status, "html": html, "fetched_at": dt.datetime(2026, 1, day)} for day, url, status, html in rows]
+        columns = struct(FETCH_LOG)
+        spark.createDataFrame([tuple(r[c] for c in columns.fieldNames()) for r in known], columns).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        live_catalog_stream(spark, leaves, landing, table, progress).awaitTermination()
+        return {(r.product, r.price): r.sub_sub_categories for r in live_products(spark, table).collect()}
+
+    first = (2, "u1", 200, _leaf_page(("pump", "5"), ("valve", "7"), ("valve", "7"), ("free", "Ask")))
+    land(first, (2, "u2", 200, _leaf_page(("pump", "5"))), (2, "u3", 200, _leaf_page(("other", "1"))))
+    assert run() == {("pump", 5.0): "Brass, Steel", ("valve", 7.0): "Steel"}
+    # A late older page, a replay, a failed fetch and a blocked page change nothing.
+    land((1, "u1", 200, _leaf_page(("old", "1"))), first, (5, "u1", 500, None), (6, "u1", 200, "captcha"))
+    assert run() == {("pump", 5.0): "Brass, Steel", ("valve", 7.0): "Steel"}
+    # A stop between the two tables is made up for by the next start.
+    land((3, "u1", 200, _leaf_page(("pump", "5"), ("valve", "8"))))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedTable, "keep_greatest", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run()
+    assert run() == {("pump", 5.0): "Brass, Steel", ("valve", 8.0): "Steel"}
+    # A page without cards takes its listings back.
+    land((4, "u1", 200, "<p>Nothing here"))
+    assert run() == {("pump", 5.0): "Brass"}
+
+
+def test_keyed_table_sums_partial_rows(spark, tmp_path):
+    schema = struct("k STRING, n BIGINT")
+    table = KeyedTable(spark, str(tmp_path / "sums"), schema, ["k"], compact_every=2, merge=[F.sum("n").alias("n")], keep="n <> 0")
+    for i, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("a", -3), ("b", 1)], [(None, 4)]]):
+        table.apply(i, spark.createDataFrame(rows, schema))
+    assert {r.k: r.n for r in table.current().collect()} == {None: 5, "b": 1}
+
+
+def test_windows_repeated_after_a_stop_count_once(spark, tmp_path):
+    windows = ResponseWindows(spark, str(tmp_path / "windows"))
+    at = lambda hour, minute: dt.datetime(2026, 1, 1, hour, minute)
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, 1, t, 200, None) for i, t in rows], "request_id LONG, attempt LONG, fetched_at TIMESTAMP_NTZ, status INT, html STRING")
+
+    windows.take(batch((1, at(1, 5)), (1, at(1, 5)), (2, at(1, 10))), 0)
+    assert windows.closed().collect() == []
+    second = batch((1, at(1, 5)), (3, at(2, 19)), (4, at(1, 0)))
+    windows.take(second, 1)
+    windows.take(second, 1)
+    assert [(r.window_start, r.responses) for r in windows.closed().collect()] == [(at(1, 0), 2)]
+    # A row exactly one hour behind still counts, an older one doesn't.
+    windows.take(batch((5, at(1, 19)), (6, at(1, 18))), 2)
+    windows.finish()
+    assert sorted((r.window_start, r.responses) for r in windows.closed().collect()) == [(at(1, 0), 2), (at(1, 10), 2), (at(2, 10), 1)]

@@ -2,8 +2,8 @@
 ``(request_id, attempt)``) and late arrivals.
 
 The page body is the only wide column. Every operator here evaluates what it needs from the body (response class,
-marker test, content hash, length) in the scan stage, so shuffles move narrow rows; the body itself crosses a shuffle
-only inside a partial ``max_by`` aggregate, where each map task forwards at most one body per URL.
+marker test, content hash, length) in the scan stage, so shuffles move narrow rows; a body itself is only read once
+its response has been chosen.
 """
 
 from __future__ import annotations
@@ -39,11 +39,16 @@ def request_outcomes(fetch_log: DataFrame, max_retries: int = 5, marker: str = B
     return outcomes_from_classes(classified(fetch_log, marker), max_retries)
 
 
-def latest_by(df: DataFrame, key, value_cols, order=LATEST_ORDER, alias: str = "_latest") -> DataFrame:
-    """Per ``key``, the values of the row that is greatest by ``order`` (a partial aggregate)."""
-    return df.groupBy(*key).agg(
-        F.max_by(F.struct(*value_cols), F.struct(*order)).alias(alias)
-    )
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """The latest of ``responses`` for each URL, with all columns; of replays, one stands for all.
+
+    The choice is made on narrow rows: page bodies stay in the scan until it is known which ones are wanted. Only the
+    chosen responses then cross a shuffle, unless there are too many of them to broadcast their keys.
+    """
+    newest = responses.groupBy("url").agg(F.max(F.struct(*LATEST_ORDER)).alias("_newest")).select(
+        F.col("url").alias("_url"), *[F.col(f"_newest.{c}").alias(f"_{c}") for c in LATEST_ORDER])
+    chosen = [F.col(c) == F.col(f"_{c}") for c in ("url", *LATEST_ORDER)]
+    return responses.join(newest, chosen).select(*responses.columns).dropDuplicates(["url"])
 
 
 def usable_pages(fetch_log: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
@@ -91,6 +96,6 @@ def outcomes_from_classes(attempts: DataFrame, max_retries: int = 5) -> DataFram
 
 
 __all__ = [
-    "classified", "distinct_attempts", "request_outcomes", "latest_by", "usable_pages", "ok_urls", "is_blocked",
+    "classified", "distinct_attempts", "request_outcomes", "latest_responses", "usable_pages", "ok_urls", "is_blocked",
     "attempt_index", "outcomes_from_classes",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.responses import has_marker, is_ok_status
-from tradeloom.operators.fetchlog import latest_by
+from tradeloom.operators.fetchlog import latest_responses
 
 
 def require_complete(df: DataFrame, cols) -> DataFrame:
@@ -33,12 +33,11 @@ def pages_for(fetch_log: DataFrame, urls: DataFrame) -> DataFrame:
     """(url, html) of the latest ok response for each URL in ``urls`` (latest by fetched_at, request_id, attempt);
     an ok response without a body still counts as the latest page, and yields no records.
 
-    The frontier URLs semi-join the log first, and the latest body per URL is picked by a partial ``max_by``
-    aggregate, so each map task forwards at most one body per URL.
+    The frontier URLs semi-join the log first, and the latest response per URL is chosen before any body is read.
     """
     wanted = urls.select("url").distinct()
-    latest = latest_by(ok_responses(fetch_log, require_body=False).join(wanted, "url", "left_semi"), ["url"], ["html"])
-    return latest.select("url", F.col("_latest.html").alias("html"))
+    asked = ok_responses(fetch_log, require_body=False).join(wanted, "url", "left_semi")
+    return latest_responses(asked).select("url", "html")
 
 
 def attach_lineage(frontier: DataFrame, extracted: DataFrame, frontier_url: str, page_url: str) -> DataFrame:

@@ -41,10 +41,10 @@ def drop_exact_duplicates(df: DataFrame, cols=LISTING_COLUMNS) -> DataFrame:
     return df.dropDuplicates(list(cols))
 
 
-def priced_listings(raw: DataFrame) -> DataFrame:
-    """Trimmed text, numeric price, unpriced rows dropped, repeats kept."""
+def priced_listings(raw: DataFrame, keep=()) -> DataFrame:
+    """Trimmed text, numeric price, unpriced rows dropped, repeats kept; columns in ``keep`` come along."""
     return (
-        raw.select(*LISTING_COLUMNS)
+        raw.select(*keep, *LISTING_COLUMNS)
         .transform(trim_columns)
         .transform(with_price)
         .transform(drop_unpriced)

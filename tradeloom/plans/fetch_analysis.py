@@ -14,7 +14,7 @@ from tradeloom.functions.responses import (
 from tradeloom.functions.runs import timestamp_literal
 from tradeloom.functions.text import duckdb_strip_unicode, strip_unicode
 from tradeloom.operators.fetchlog import (
-    attempt_index, classified, distinct_attempts, latest_by, ok_urls, outcomes_from_classes, request_outcomes,
+    attempt_index, classified, distinct_attempts, latest_responses, ok_urls, outcomes_from_classes, request_outcomes,
     usable_pages,
 )
 from tradeloom.session import scratch_path
@@ -210,13 +210,10 @@ def latest_ok_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The page store: per URL the latest usable response and the number of usable attempts, written as a table
     clustered by URL and read back."""
     usable = usable_pages(_fetch_log(spark, data_dir))
-    latest = latest_by(usable, ["url"], ["request_id", "attempt", "fetched_at", "html"])
     counts = distinct_attempts(usable.select("url", "request_id", "attempt")).groupBy("url").agg(
         F.count("*").alias("oks")
     )
-    store = latest.join(counts, "url").select(
-        "url", "_latest.request_id", "_latest.attempt", "_latest.fetched_at", "_latest.html", "oks"
-    )
+    store = latest_responses(usable).join(counts, "url").select("url", "request_id", "attempt", "fetched_at", "html", "oks")
     out = out_dir or scratch_path(spark, "page-store")
     store.repartition("url").sortWithinPartitions("url").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -294,11 +291,8 @@ def fresh_pages(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
         window = window & (ts >= timestamp_literal(as_of - dt.timedelta(seconds=ttl_seconds)))
     cls = response_class("status", "html")
     candidates = fetch.filter(window).filter(~cls.isin("blocked", "transient")).join(frontier, "url", "left_semi")
-    latest = latest_by(candidates, ["url"], ["request_id", "attempt", "fetched_at", "status", "html"])
-    return frontier.join(latest, "url", "left").select(
-        "url", "_latest.request_id", "_latest.attempt", "_latest.fetched_at", "_latest.status", "_latest.html",
-        F.col("_latest").isNull().alias("stale"),
-    )
+    return frontier.join(latest_responses(candidates), "url", "left").select(
+        "url", "request_id", "attempt", "fetched_at", "status", "html", F.col("request_id").isNull().alias("stale"))
 
 
 FRESH_PAGES_SQL = f"""WITH frontier AS (

@@ -159,14 +159,14 @@ def run_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """History of each product's leaf list across crawl runs, kept in a versioned history table.
 
-    Beside the history stands what it was built from: each feed file with its row count and a checksum. A rerun over
+    Beside the history stands what it was built from: each feed file with its row count and the sum of its rows' hashes. A rerun over
     the same files writes nothing. New, changed or missing files, however late they come, rebuild the history from the
     earliest run they belong to, in one pass over that run and all later ones.
     """
     table = (table_dir or scratch_path(spark, "product-history")).rstrip("/")
     listings = _listings(spark, data_dir)
     found = listings.groupBy(run_date().alias("run"), "feed_file").agg(
-        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*listings.columns)).alias("checksum")).filter("run IS NOT NULL")
+        F.count("*").alias("rows"), F.sum(F.xxhash64(*listings.columns).cast("decimal(20, 0)")).alias("digest")).filter("run IS NOT NULL")
     found = cut_lineage(found)
     history = read_current(spark, f"{table}/history", struct(HISTORY))
     merged = read_current(spark, f"{table}/files", found.schema)

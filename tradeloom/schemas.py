@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
 }
 
 LINEAGE = ("category", "sub_category", "sub_sub_category")
+LEAF_KEY = ("category", "sub_category", "sub_sub_category", "sub_sub_category_url")
 PRODUCT_KEY = ("category", "sub_category", "product", "price", "url")
 LISTING_COLUMNS = ("category", "sub_category", "sub_sub_category", "product", "price", "url")
 
