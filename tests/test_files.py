@@ -1,8 +1,13 @@
+import datetime as dt
 import json
 import os
+from urllib.parse import urljoin
 
 import pytest
+from tradeloom.operators.extract import LEAF_BASE_URL
 from tradeloom.operators.merge import upsert
+from tradeloom.plans.products import products_of, run_products
+from tradeloom.plans.publishing import assign_product_ids, publish_ready_batches
 from tradeloom.schemas import LEAVES, LISTING_FEED, PRODUCT_SNAPSHOT, RAW_LISTINGS, struct
 from tradeloom.sources.batches import batch_manifest, write_partitioned
 from tradeloom.sources.json_files import read_json_array, read_listings, write_json_lines
@@ -202,3 +207,25 @@ def test_reused_export_folders_hold_the_current_feed_only(spark, tmp_path):
         assert sorted(r.category for r in exported.collect()) == names
         manifest = partition_leaf_batches(spark, str(tmp_path / run), str(tmp_path / "leaves"))
         assert sorted(r.sub_category for r in manifest.collect()) == names
+
+
+def test_product_ids_last_through_later_loads(spark, sf001, tmp_path):
+    table, seen = str(tmp_path / "ids"), {}
+    for until in (dt.date(2026, 11, 4), dt.date(2026, 11, 9), None, None):
+        rows = assign_product_ids(spark, sf001, table, until).collect()
+        item = lambda r: r.url and r.url.strip() and urljoin(LEAF_BASE_URL, r.url.strip()) or (r.category, r.sub_category, r.product)
+        ids = {item(r): r.product_id for r in rows}
+        assert rows and all(ids[item(r)] == r.product_id for r in rows) and len(set(ids.values())) == len(ids)
+        assert seen.items() <= ids.items()
+        seen = ids
+    firsts = {}
+    for r in run_products(spark, sf001).collect():
+        firsts[item(r)] = min(firsts.get(item(r), r.run), r.run)
+    assert all(firsts[item(r)] == r.first_run for r in rows) and len(rows) == products_of(spark, sf001).count()
+
+
+def test_repeated_publishing_changes_nothing_and_quarantines_with_reason(spark, odd_dir, tmp_path):
+    table, rejected = str(tmp_path / "published"), str(tmp_path / "rejected")
+    once = sorted(map(repr, publish_ready_batches(spark, odd_dir, table, rejected).collect()))
+    assert once == sorted(map(repr, publish_ready_batches(spark, odd_dir, table, rejected).collect()))
+    assert spark.read.parquet(rejected).filter("reject_reason IS NULL").count() == 0 < spark.read.parquet(rejected).count()

@@ -2,7 +2,10 @@ import os
 
 import duckdb
 
-from tradeloom.plans.matching import product_url_clusters
+from tradeloom.operators.leaf_titles import labelled_titles
+from tradeloom.operators.quantiles import group_median
+from tradeloom.plans.matching import complete_missing_leaves, leaf_accuracy, product_url_clusters
+from tradeloom.sources.tables import read_table
 
 
 def _union_find(pairs, nodes):
@@ -118,3 +121,32 @@ def test_stratified_sample_sizes_and_shortfall(spark):
     assert got == {"hot": 200, "mid": 3, None: 1, "one": 1}  # round half up: 2.5 -> 3
     everything = {r.s: r["count"] for r in stratified_sample(df, F.col("s"), 1.0, 5, [F.col("v")]).groupBy("s").count().collect()}
     assert everything == {"hot": 20000, "mid": 250, None: 1, "one": 1}
+
+
+def test_hidden_leaves_are_found_from_their_names(spark, data_root):
+    titles = labelled_titles(read_table(spark, os.path.join(data_root, "sf0.1"), "listing_titles"))
+    result = leaf_accuracy(titles).first()
+    assert result.tested > 1000 and result.right > 0.8
+
+
+def test_every_listing_gets_a_leaf_of_its_sub_category(spark, tmp_path):
+    """Made-up titles: odd ones get a leaf too, and letter case and outer white space don't matter."""
+    known = [("M", "Pumps", "Steel Pumps", "Rustproof Pumps"), ("M", "Pumps", "Pumps, 12 V", "12V Pumps"), ("M", "Valves", "Steel Valves", "Valves Rustproof"),
+             ("M", "Valves", "Brass Valves", "Golden Valves"), ("M", "Valves", "Brass Valves", "Golden Valves big")]
+    unknown = {("M", "Pumps", None, " acme RUSTPROOF pumps\n"): "Steel Pumps", ("M", "Pumps ", "", "Pumps 12 V"): "Pumps, 12 V", ("M", "Valves", " ", "Rustproof"): "Steel Valves",
+               ("M", "Valves", None, None): "Brass Valves", ("M", "Fans", None, "Fans"): "Brass Valves", (None, "Pumps", None, "12 V"): "Brass Valves"}
+    rows = [(i, *r) for i, r in enumerate([*known, *unknown])]
+    spark.createDataFrame(rows, "listing_id LONG, category STRING, sub_category STRING, sub_sub_category STRING, product STRING").write.parquet(f"{tmp_path}/listing_titles.parquet")
+    got = {r.listing_id: (r.leaf, r.predicted) for r in complete_missing_leaves(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert got == {**{i: (r[2], False) for i, r in enumerate(known)}, **{i + len(known): (leaf, True) for i, leaf in enumerate(unknown.values())}}
+    assert spark.read.json(f"{tmp_path}/out/accuracy").count() == 1
+
+
+def test_median_of_a_hot_group_is_exact(spark):
+    import random
+    import statistics
+
+    pick = random.Random(2)
+    groups = {"hot": [round(pick.uniform(0, 1e6), 2) for _ in range(4000)], "even": [1.0, 1.0, 2.0, 50.0], "one": [7.5], None: [-3.0, 0.0, 1e-9, 4.0], "same": [5.0] * 9}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]], "g STRING, v DOUBLE")
+    assert {r.g: r.median for r in group_median(df, ["g"], "v").collect()} == {g: statistics.median(values) for g, values in groups.items()}

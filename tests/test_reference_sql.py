@@ -19,7 +19,8 @@ JOBS = {
                      "fresh_pages", "batch_completion", "resume_listing_crawl", "seed_coverage", "orphan_pages"],
     taxonomy: ["taxonomy_tree", "shared_subcategory_names", "leaf_url_conflicts", "claimed_vs_found",
                "partition_leaf_batches"],
-    publishing: ["export_leaf_feed", "export_products_by_category", "upsert_products"],
+    publishing: ["export_leaf_feed", "export_products_by_category", "upsert_products",
+                 "publish_ready_batches"],
     crawl: ["reparse_subcategory_pages", "crawl_leaves", "refresh_leaf_frontier"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]

@@ -13,11 +13,11 @@ from tradeloom.functions.responses import has_marker, is_ok_status
 from tradeloom.operators.fetchlog import latest_responses
 
 
-def require_complete(df: DataFrame, cols) -> DataFrame:
-    """Keep rows whose ``cols`` are all non-null and non-empty (white space counts as content), projected to
-    ``cols``; repeats stay."""
+def require_complete(df: DataFrame, cols, keep=()) -> DataFrame:
+    """Keep rows whose ``cols`` are all non-null and non-empty (white space counts as content), projected to ``keep``
+    and ``cols``; repeats stay."""
     cols = list(cols)
-    out = df.select(*cols)
+    out = df.select(*keep, *cols)
     for c in cols:
         out = out.filter(F.col(c).isNotNull() & (F.col(c) != ""))
     return out

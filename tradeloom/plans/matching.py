@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.text import trim_spaces
 from tradeloom.operators.graph import connected_components
-from tradeloom.session import cut_lineage
+from tradeloom.operators.leaf_titles import assign_leaves, labelled_titles, learn_leaves
+from tradeloom.session import cut_lineage, scratch_path
 from tradeloom.sources.tables import read_table
 
 
@@ -97,3 +98,27 @@ def leaf_classifier_accuracy(spark: SparkSession, data_dir: str, holdout: float
     scored = test.join(pred, "_id")
     return scored.agg(F.avg(F.coalesce(F.col("predicted_leaf") == F.col("sub_sub_category"), F.lit(False))
                             .cast("double"))).first()[0]
+
+
+def complete_missing_leaves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every listing without a leaf the one that its product name points to, learned from those that have one.
+
+    The share of right leaves among labelled listings kept out of the learning is written to ``out_dir/accuracy``.
+    """
+    titles = labelled_titles(read_table(spark, data_dir, "listing_titles"))
+    out = (out_dir or scratch_path(spark, "completed-leaves")).rstrip("/")
+    leaf_accuracy(titles).write.mode("overwrite").json(f"{out}/accuracy")
+    labelled = titles.filter("leaf IS NOT NULL")
+    predicted = assign_leaves(titles.filter("leaf IS NULL").drop("leaf"), learn_leaves(labelled))
+    completed = labelled.select("listing_id", "leaf", F.lit(False).alias("predicted")).unionByName(predicted.withColumn("predicted", F.lit(True)))
+    completed.write.mode("overwrite").parquet(f"{out}/leaves")
+    return spark.read.schema(completed.schema).parquet(f"{out}/leaves")
+
+
+def leaf_accuracy(titles: DataFrame, one_in: int = 10) -> DataFrame:
+    """(tested, right): how many labelled titles were hidden, and the share that got exactly their own leaf back."""
+    labelled = titles.filter("leaf IS NOT NULL")
+    hidden = F.pmod(F.xxhash64("listing_id"), F.lit(one_in)) == 0
+    given = assign_leaves(labelled.filter(hidden).drop("leaf"), learn_leaves(labelled.filter(~hidden))).withColumnRenamed("leaf", "given")
+    same = F.coalesce(F.col("given") == F.col("leaf"), F.lit(False)).cast("double")
+    return labelled.join(given, "listing_id").agg(F.count("*").alias("tested"), F.avg(same).alias("right"))
