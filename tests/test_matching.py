@@ -87,6 +87,22 @@ def test_near_duplicates_group_reordered_and_padded_names(spark, tmp_path):
     assert got == [("S", "  saw steel 5 MM ", 2), ("S", "Steel Saw 5 mm", 2)]
 
 
+def test_near_duplicates_find_one_word_and_one_letter_changes(spark, tmp_path):
+    """Made-up names: planted changes of one word or letter are found, other names are left alone."""
+    from tradeloom.plans.matching import near_duplicate_products
+
+    names = ["Steel Saw Heavy Duty", "steel saw heavy duty new", "Copper Wire Roll", "Coper wire roll", "Copper Wine Roll", "Drill 5 mm", "Drill 6 mm",
+             "Brass Pump", "Pump", "Oil Lamp Kaveri", "Oil Lamp Apex"]
+    rows = [("C", sub, "L", name, "5", "/a", "f") for sub in ("S", None) for name in names] + [("C", "S", "L", "Copper wire, roll", "5", "/a", "f")]
+    spark.createDataFrame(rows, "category STRING, sub_category STRING, sub_sub_category STRING, product STRING, price STRING, url STRING, feed_file STRING") \
+        .write.parquet(f"{tmp_path}/listing_feed.parquet")
+    got = {(r.sub_category, r.product): (r.near_signature, r.change) for r in near_duplicate_products(spark, str(tmp_path)).collect()}
+    expected = {"Steel Saw Heavy Duty": ("duty heavy new saw steel", "word"), "steel saw heavy duty new": ("duty heavy saw steel", "word"),
+                "Coper wire roll": ("copper roll wire", "letter"), "Copper Wine Roll": ("copper roll wire", "letter")}
+    assert {name: near for (sub, name), near in got.items() if sub is None and name != "Copper Wire Roll"} == expected
+    assert got["S", "Copper wire, roll"] == got["S", "Copper Wire Roll"] and got["S", "Copper Wire Roll"][1] == "letter" and len(got) == 11
+
+
 def test_review_sample_is_reproducible(spark, data_root):
     from tradeloom.plans.estimates import review_sample
 
