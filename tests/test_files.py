@@ -71,7 +71,9 @@ def test_listing_folder_with_quarantine(spark, folder):
            "[\n" + json.dumps(rec) + ",\n" + json.dumps(rec) + "\n]\n")
     _write(os.path.join(root, "listings/run=2026-11-03/batch-2.jsonl"), json.dumps(rec) + "\nnot json\n")
     quarantine = os.path.join(folder, "quarantine")
-    rows = read_listings(spark, root, struct(RAW_LISTINGS), quarantine_dir=quarantine).collect()
+    listings = read_listings(spark, root, struct(RAW_LISTINGS), quarantine_dir=quarantine)
+    assert listings.count() == 3
+    rows = listings.collect()
     assert sorted(r.feed_file for r in rows) == [
         "listings/run=2026-11-02/batch-1.jsonl", "listings/run=2026-11-02/batch-1.jsonl",
         "listings/run=2026-11-03/batch-2.jsonl",

@@ -141,3 +141,8 @@ def test_damaged_markup_gives_clean_text_and_keeps_links():
     linked = parse('<a name=top><div><a href="/1">One</a><a href="/2">Two</a></div>')
     assert [e.get("href") for e in linked.iter() if e.get("href")] == ["/1", "/2"]
     assert join_url("https://b2b.example/", "http://[x") == "http://[x"
+
+
+def test_a_tag_cut_off_inside_quotes_is_not_text():
+    page = '<div class="absltdiv bgw"><li class="mListPrc"><a href="/p"></a><h3>Pump</h3><span class="prc cp tcur">5<a title="x>y'
+    assert listing_cards(page) == [("Pump", "5", "/p")]

@@ -50,23 +50,21 @@ def _eq(left: str, right: str, cols):
 
 def predict(model: dict[str, DataFrame], rows: DataFrame, id_col: str) -> DataFrame:
     """(id, predicted_leaf, confidence) for rows with (id, category, sub_category, product, url)."""
-    toks = rows.select(id_col, *SCOPE, name_tokens().alias("_tokens"))
-    n_tok = toks.select(id_col, *SCOPE, F.size("_tokens").alias("_n")).alias("n")
-    occ = toks.select(id_col, *SCOPE, F.explode("_tokens").alias("token")).alias("o")
+    toks = rows.select(id_col, *SCOPE, name_tokens().alias("_tokens")).withColumn("_n", F.size("_tokens"))
+    occ = toks.select(id_col, *SCOPE, "_n", F.explode("_tokens").alias("token")).alias("o")
     c = model["counts"].alias("c")
     hits = occ.join(c, _eq("o", "c", SCOPE) & (F.col("o.token") == F.col("c.token"))).select(
-        F.col(f"o.{id_col}").alias(id_col), F.col("c.leaf").alias("leaf"), F.log(F.col("c.c") + 1).alias("_w"))
-    matched = hits.groupBy(id_col, "leaf").agg(F.sum("_w").alias("_w"))
+        "o.*", F.col("c.leaf").alias("leaf"), F.log(F.col("c.c") + 1).alias("_w"))
+    matched = hits.groupBy(id_col, *SCOPE, "_n", "leaf").agg(F.sum("_w").alias("_w")).alias("h")
     leaves = model["leaves"].alias("m").join(model["scope"].alias("s"), _eq("m", "s", SCOPE))
     leaves = leaves.select("m.*", "v_s", "d_s").alias("l")
-    base = n_tok.join(leaves, _eq("n", "l", SCOPE)).select(
-        F.col(f"n.{id_col}").alias(id_col), F.col("l.leaf").alias("leaf"),
-        (F.log(F.col("l.d_l") / F.col("l.d_s")) - F.col("n._n") * F.log(F.col("l.t_l") + F.col("l.v_s"))).alias("_b"))
-    # Candidates: leaves sharing a token, plus every leaf's prior term through the join with ``base``.
-    scored = matched.join(base, [id_col, "leaf"]).select(id_col, "leaf", (F.col("_w") + F.col("_b")).alias("s"))
+    # Only leaves that share a token with the name are scored.
+    prior = F.log(F.col("l.d_l") / F.col("l.d_s")) - F.col("h._n") * F.log(F.col("l.t_l") + F.col("l.v_s"))
+    scored = matched.join(leaves, _eq("h", "l", SCOPE) & F.col("h.leaf").eqNullSafe(F.col("l.leaf"))).select(
+        F.col(f"h.{id_col}").alias(id_col), F.col("h.leaf").alias("leaf"), (F.col("_w") + prior).alias("s"))
     best_prior = model["leaves"].withColumn("_r", F.row_number().over(
         Window.partitionBy(*SCOPE).orderBy(F.col("d_l").desc(), "leaf"))).filter("_r = 1").alias("b")
-    fallback = n_tok.join(best_prior, _eq("n", "b", SCOPE)).select(
+    fallback = toks.alias("n").join(best_prior, _eq("n", "b", SCOPE)).select(
         F.col(f"n.{id_col}").alias(id_col), F.col("b.leaf").alias("_fallback"))
     w = Window.partitionBy(id_col)
     top = scored.withColumn("_m", F.max("s").over(w)).withColumn("_z", F.sum(F.exp(F.col("s") - F.col("_m"))).over(w))

@@ -153,11 +153,10 @@ class _Builder(HTMLParser):
         return super().parse_html_declaration(i)
 
     def close(self):
-        # A tag cut off at the end of a page is not text.
-        tail = self.rawdata.rfind(">") + 1
-        cut = _TAG_START.search(self.rawdata, tail)
-        if cut and not self.cdata_elem:
-            self.rawdata = self.rawdata[:cut.start()]
+        # What is left starts with the tag that the page's end cut off, if any; it is not text, nor is what its open
+        # quotes took in.
+        if _TAG_START.match(self.rawdata) and not self.cdata_elem:
+            self.rawdata = ""
         super().close()
 
     def handle_endtag(self, tag):

@@ -11,11 +11,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage cuts, staged tables and streaming progress go there, never to a machine-local temporary folder. When
-    the setting is absent, the session's warehouse folder (the table storage every executor reaches) hosts a
-    ``_checkpoints`` folder instead, registered as the checkpoint directory.
+    the setting is absent, a local session uses a ``_checkpoints`` folder in its warehouse; on a cluster, where that may be
+    a machine's own disk, the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
