@@ -65,6 +65,14 @@ def test_signature_estimate_spares_links_at_the_threshold(spark):
     assert row.select(near_duplicates._likely(80)).first()[0]
 
 
+def test_later_links_join_components(spark):
+    pick = random.Random(6)
+    pairs = [sorted(pick.sample(range(60), 2), reverse=True) for _ in range(40)]
+    first, later = (spark.createDataFrame(part, "a LONG, b LONG") for part in (pairs[:25], pairs[25:]))
+    of = lambda components: sorted(map(tuple, components.collect()))
+    assert of(near_duplicates._joined(near_duplicates._components(first), later)) == of(near_duplicates._components(first.union(later)))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(5)
     base = [[str(pick.randint(0, 10 ** 6)) for _ in range(60)] for _ in range(4)]

@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     across = (F.col("band") == F.col("b_band")) & (F.col("a_own") != F.col("b_own")) & _likely(percent) & once
     more = linked(apart.join(others, across).select("a", "b"))
     if not more.isEmpty():
-        components = _components(links.unionByName(more))
+        components = _joined(components, more)
 
     firsts = sets.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     firsts = firsts.select("set_0", "set_1", F.coalesce("component", "first_id").alias("_component"))
@@ -183,6 +183,16 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(member.select("doc_id").distinct(), member, "doc_id", ["group"])
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links; only those that the links touch are gone through again, each as one node."""
+    of = lambda key, name: components.select(F.col("doc_id").alias(key), F.col("component").alias(name))
+    ends = links.join(of("a", "own"), "a", "left").join(of("b", "others"), "b", "left")
+    moved = _components(ends.select(F.coalesce("own", "a").alias("a"), F.coalesce("others", "b").alias("b")))
+    moved = moved.select(F.col("doc_id").alias("component"), F.col("component").alias("_moved"))
+    known = components.unionByName(moved.select(F.col("component").alias("doc_id"), "component")).distinct()
+    return known.join(moved, "component", "left").select("doc_id", F.coalesce("_moved", "component").alias("component"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with at least 80 % of their word pairs in common."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
