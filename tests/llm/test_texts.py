@@ -104,6 +104,30 @@ def test_main_text_looks_into_wrappers():
         assert page_text.main_text(page) == want, name
 
 
+def _paragraphs(name, count):
+    return "".join(f"<p>{name}{i} " + "some words of running text " * 8 + "</p>" for i in range(count))
+
+
+@pytest.mark.parametrize("page, names", [
+    (f"<div>{_paragraphs('a', 8)}</div><div>{_paragraphs('b', 8)}</div>", "a" * 8 + "b" * 8),
+    (f"<div><ul><li><a href=x>item</a></li></ul></div><div><div>{_paragraphs('a', 8)}</div><div>{_paragraphs('b', 8)}</div></div>", "a" * 8 + "b" * 8),
+    (f"<article>{_paragraphs('a', 4)}<section id='notice-period'>{_paragraphs('n', 3)}</section><div class='related-work'>{_paragraphs('r', 2)}</div>"
+     f"<div class='ad'><p>Buy now.</p></div><div class='comments'>{_paragraphs('c', 3)}</div></article>", "aaaannnrr"),
+    ("".join(f"<article>{_paragraphs(n, 1)}</article>" for n in "abcd") + "<article><a href=x>A teaser for another page</a></article>", "abcd"),
+])
+def test_all_parts_of_an_article_are_kept(page, names):
+    """Made-up pages whose articles stand in several elements, or hold parts with telling names."""
+    page = f"<body><nav><a href=x>menu</a></nav>{page}</body>"
+    assert "".join(line[0] for line in page_text.main_text(page).split("\n")) == names
+
+
+def test_densities_decide_where_nothing_is_named(monkeypatch):
+    page = f"<body><div><ul><li>One short line</li><li>Another</li></ul></div><div>{_paragraphs('a', 5)}</div></body>"
+    assert "".join(line[0] for line in page_text.main_text(page).split("\n")) == "aaaaa"
+    monkeypatch.setattr(page_text, "_score", lambda order, body: None)
+    assert page_text.main_text(page).startswith("One short line")
+
+
 def test_page_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, None, None)], "page_id INT, html STRING, text STRING")
     assert [tuple(r) for r in page_text.extract_main_text(pages).collect()] == [(1, "a"), (1, "")]

@@ -1,15 +1,17 @@
 """Main text of web pages by composite text density.
 
 A page's elements are scored by characters per tag, adjusted for links: text inside links counts against an element.
-The element whose children's densities add up to the most holds the article, with all of its blocks.
+The element whose children's densities add up to the most is the core of the article. The lowest density on its way up to
+the body is the threshold for other parts of the article; what holds all parts is taken with all of its blocks.
 Elements that never hold article text (menus, headers and footers of the page, sidebars, notices, adverts, forms, scripts,
 styles, reader comments) are left out before scoring, whether marked by their tag, their role or a word of their class
 or id. An element that holds the page's article or most of its text is a wrapper, whatever its marks say; its children
-are judged in its place.
+are judged in its place. So is a marked part of an article whose text is as dense as the article's, unless it holds comments.
+Comments that nothing marks can't be told from the article.
 
 Within the article each block of text is one line: character references are decoded, white space becomes one space
-and empty blocks are dropped. Null and empty pages, and pages without text, give an empty text. Pages are parsed one
-at a time in Spark tasks; nothing is cut off.
+and empty blocks are dropped. Null and empty pages, and pages without text, give an empty text. Repeated rows give
+repeated texts. Pages are parsed one at a time in Spark tasks; nothing is cut off.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ BOILERPLATE = frozenset(
 )
 #: Those among them that mark texts by others, which can be longer than the article.
 BY_OTHERS = frozenset("comment comments disqus related replies respond".split())
+COMMENTS = BY_OTHERS - {"related"}
 #: Parts of a name such as ``no-sidebar`` that tell what an element has beside it, not what it is.
 BESIDE = ("has-", "has_", "no-", "no_", "with-", "with_", "without-", "without_")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -51,8 +54,9 @@ def _never_shown(node: Element) -> bool:
     return node.tag in NEVER_TEXT or "hidden" in node.attrs or (node.get("aria-hidden") or "").lower() == "true"
 
 
-def _wrappers(root: Element) -> set[Element]:
-    """The elements that hold the page's article or most of its text outside links."""
+def _judged(root: Element) -> tuple[set[Element], set[Element]]:
+    """The elements that hold the page's article or most of its text outside links, and those with text as dense as the
+    article's: parts with elements of their own and at least half as many characters outside links for each tag."""
     order, places = [(root, -1, False, False)], [0]
     while places:
         place = places.pop()
@@ -66,6 +70,9 @@ def _wrappers(root: Element) -> set[Element]:
         node, above, _, by_others = order[place]
         if not by_others or order[above][3]:
             chars[above] += chars[place]
+    tags = [1] * len(order)
+    for place in range(len(order) - 1, 0, -1):
+        tags[order[place][1]] += tags[place]
     found = {node for (node, _, _, by_others), n in zip(order, chars) if 2 * n > chars[0] and not by_others}
     # Teasers and comments can be articles too, so only the longest article outside of comments counts.
     articles = [i for i, (node, _, _, by_others) in enumerate(order) if node.tag == "article" and not by_others]
@@ -75,11 +82,14 @@ def _wrappers(root: Element) -> set[Element]:
         while place > 0:
             place = order[place][1]
             found.add(order[place][0])
-    return found
+    usual = chars[longest] / tags[longest]
+    dense = {node for (node, *_), n, t in zip(order, chars, tags) if t > 1 and 2 * n / t >= usual}
+    return found, dense
 
 
-def _around(node: Element, in_article: bool, wrappers: set[Element]) -> bool:
-    """Whether the element belongs to what stands around an article."""
+def _around(node: Element, in_article: bool, wrappers: set[Element], dense: set[Element]) -> bool:
+    """Whether the element belongs to what stands around an article. Within an article, a part with a telling name belongs to
+    it if its text is as dense, unless it holds comments."""
     if _never_shown(node):
         return True
     if node in wrappers:
@@ -91,7 +101,10 @@ def _around(node: Element, in_article: bool, wrappers: set[Element]) -> bool:
         return node.tag == "article" and in_article and bool(BOILERPLATE & _marks(node))
     if node.tag == "header":
         return not in_article
-    return (node.get("role") or "").lower() in PAGE_ROLES or bool(BOILERPLATE & _marks(node))
+    if (node.get("role") or "").lower() in PAGE_ROLES:
+        return True
+    marks = BOILERPLATE & _marks(node)
+    return bool(marks) and not (in_article and node in dense and not marks & COMMENTS)
 
 
 def _marks(node: Element) -> frozenset[str]:
@@ -114,7 +127,7 @@ class _Scored:
 
 def _scored_tree(root: Element) -> list[_Scored]:
     """The page's elements without what stands around an article, parents first."""
-    top, wrappers = _Scored(root, None), _wrappers(root)
+    top, (wrappers, dense) = _Scored(root, None), _judged(root)
     order, stack = [top], [(top, False, False)]
     while stack:
         scored, in_article, in_link = stack.pop()
@@ -124,7 +137,7 @@ def _scored_tree(root: Element) -> list[_Scored]:
                 scored.chars += n
                 scored.link_chars += n if in_link else 0
                 scored.parts.append(child)
-            elif not _around(child, in_article, wrappers):
+            elif not _around(child, in_article, wrappers, dense):
                 below = _Scored(child, scored)
                 scored.parts.append(below)
                 order.append(below)
@@ -181,26 +194,35 @@ def _blocks(top: _Scored) -> list[str]:
     return lines
 
 
+def _selected(order: list[_Scored], body: _Scored) -> list[_Scored]:
+    """The elements that make up the article, in page order.
+
+    The element with the greatest density sum is its core. The lowest density on the way from there to the body is the
+    threshold for other parts: articles of their own, or elements with a density sum of at least a quarter of the core's.
+    The article is what holds all of these parts.
+    """
+    core = max(order, key=lambda s: s.total)
+    path = [core, *(s for s in _above(core) if s is not body and s.node.tag != "html")]
+    threshold = min([s.density for s in path if s.density] + [body.density])
+    named = [s for s in order if s.node.tag in ("article", "main") and s.chars and not any(a.node.tag in ("article", "main") for a in _above(s))]
+    if named:
+        dense = [s for s in named if s.density >= threshold and 2 * s.link_chars <= s.chars]
+        return sorted(dense or [max(named, key=lambda s: s.chars)], key=order.index) if len(named) > 1 else named
+    parts = [s for s in order if s is core or (s.density >= threshold and 4 * s.total >= core.total)]
+    holder = core
+    while holder.parent and not all(part is holder or holder in _above(part) or part in _above(holder) for part in parts):
+        holder = holder.parent
+    if holder is not body and holder.parent and holder.node.tag in ("p", "pre", "blockquote", "ul", "ol", "table", "tr", "li"):
+        holder = holder.parent
+    return [holder]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, one line for each block; empty if there is none."""
     order = _scored_tree(parse(html or ""))
     body = next((s for s in order if s.node.tag == "body"), order[0])
     _score(order, body)
-    named = [s for s in order if s.node.tag in ("article", "main") and s.chars]
-    best = max(order, key=lambda s: s.total)
-    # An article holds all of its blocks, however the densest of them are nested in it.
-    around = best
-    while around is not None and around not in named:
-        around = around.parent
-    if around is None and named:
-        around = max(named, key=lambda s: s.chars)
-    while around is not None and any(s in named for s in _above(around)):
-        around = next(s for s in _above(around) if s in named)
-    if around is not None:
-        return "\n".join(_blocks(around))
-    if best.node.tag in ("p", "pre", "blockquote", "ul", "ol", "table", "tr", "li") and best.parent is not None and best is not body:
-        best = best.parent
-    return "\n".join(_blocks(best))
+    return "\n".join(line for part in _selected(order, body) for line in _blocks(part))
 
 
 def _above(scored: _Scored):
