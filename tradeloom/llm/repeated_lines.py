@@ -211,26 +211,28 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_chars: int = 10)
     """The documents with the lines that ``index`` gives to another document taken out of their text, and how many lines
     each had (``n_lines``) and lost (``n_dropped``). ``min_chars`` is that of the index."""
     lost = index.references.join(reference_counts(index), _KEY).filter("doc_id > keeper")
-    lost = lost.groupBy("doc_id").agg(F.collect_list("line").alias("_lost")).withColumnRenamed("doc_id", "_lost_id")
+    # Longer than any column of the documents, so these names clash with none.
+    places, owner = (f"{max(docs.columns, key=len)}_{end}" for end in ("lost", "owner"))
+    lost = lost.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list("line").alias(places))
     kept = [f for f in docs.schema.fields if f.name not in ("n_lines", "n_dropped")]
     names = [f.name for f in kept]
 
     def run(batches):
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, places in zip(batch["text"], batch["_lost"]):
+            for text, gone in zip(batch["text"], batch[places]):
                 lines = (text or "").split("\n")
                 n_lines.append(len(lines))
-                if places is not None:
+                if gone is not None:
                     keys = _line_keys(text, min_chars)
-                    dropped = {keys[i] for i in places}
+                    dropped = {keys[i] for i in gone}
                     lines = [line for line, key in zip(lines, keys) if key is None or key not in dropped]
                 texts.append("\n".join(lines))
                 n_dropped.append(n_lines[-1] - len(lines))
             yield batch[names].assign(text=texts, n_lines=n_lines, n_dropped=n_dropped)
 
     schema = T.StructType(kept + [T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    joined = docs.select(*names).join(lost, F.col("doc_id") == F.col("_lost_id"), "left").drop("_lost_id")
+    joined = docs.select(*names).join(lost, F.col("doc_id") == F.col(owner), "left").drop(owner)
     return joined.mapInPandas(run, schema)
 
 
