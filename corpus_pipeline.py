@@ -41,8 +41,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     twice comes twice. Documents without words take nothing from the budget and come once."""
     mixed = mix_sources(docs, weights=[3, 1, 2], budget=1.5, max_passes=2)
     passes = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(1)).cast("int")
-    times = mixed.select("doc_id", passes.alias("times")).filter("times > 0")
-    return docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    times = mixed.select(F.col("doc_id").alias("_mixed_id"), passes.alias("_mixed_times")).filter("_mixed_times > 0")
+    rows = docs.join(times, F.col("doc_id") == F.col("_mixed_id"))
+    return rows.select(F.explode(F.array_repeat(F.struct(*docs.columns), F.col("_mixed_times"))).alias("_row")).select("_row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
