@@ -16,7 +16,7 @@ import inspect
 import sys
 
 PLAN_MODULES = ("products", "listing_stats", "fetch_analysis", "taxonomy", "publishing", "crawl", "estimates",
-                "matching")
+                "matching", "page_history")
 
 
 def jobs() -> dict:
