@@ -143,9 +143,37 @@ def test_quality_rejects_what_is_unlike_trusted_text(spark):
     assert all(r.accepted for r in quality.rate_quality(docs, docs.limit(0)).collect())
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    counts = np.random.default_rng(2).poisson(0.7, 5 ** 4)
-    assert np.allclose(quality.kneser_ney(counts, 5).reshape(-1, 5).sum(axis=1), 1)
+def test_surprise_equals_word_by_word_kneser_ney(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_FREQUENT", 30)  # some words and pairs are common, the others are looked up in shards
+    pick = random.Random(9)
+    known = [prose(pick, pick.randint(1, 30)) for _ in range(60)]
+    texts = known + [None, "", "the unknown Garden, the\nriver", "中文 %% the the the"]
+    words = lambda t: ["<s>", *re.findall(r"[一-鿿]|[^\W一-鿿]+|[^\w\s]+", t or ""), "</s>"]
+    pairs = Counter(p for t in known for p in zip(words(t), words(t)[1:]))
+    follows = Counter(w for _, w in pairs)
+
+    def discounts(counts):
+        n = [max(1, sum(c == i for c in counts)) for i in range(1, 5)]
+        share = n[0] / (n[0] + 2 * n[1])
+        return [max(0.1, min(i, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)]
+
+    upper, lower = discounts(pairs.values()), discounts(follows.values())
+    unseen = sum(lower[min(n, 3) - 1] for n in follows.values()) / len(pairs) / (len(follows) + 1)
+
+    def probability(before, word):
+        after = {w: n for (v, w), n in pairs.items() if v == before}
+        left = sum(1 if n == 1 else upper[min(n, 3) - 1] for n in after.values()) / sum(after.values()) if after else 1
+        alone = unseen + ((follows[word] - lower[min(follows[word], 3) - 1]) / len(pairs) if word in follows else 0)
+        return left * alone + ((after[word] - upper[min(after[word], 3) - 1]) / sum(after.values()) if after.get(word, 0) > 1 else 0)
+
+    for before in ("the", "river", "<s>"):
+        assert np.isclose(sum(probability(before, w) for w in [*follows, "unknown"]), 1)
+    model = quality.fit_model(docs_of(spark, known))
+    got = {r.doc_id: (r.surprise, r.n_words) for r in quality.surprises(docs_of(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
+        steps = list(zip(words(text), words(text)[1:]))
+        assert np.isclose(got[i][0], -sum(np.log(probability(*s)) for s in steps)) and got[i][1] == len(steps) - 1, text
+
 
 
 def test_languages_weigh_text_against_address(spark):
