@@ -162,9 +162,9 @@ def test_surprise_equals_word_by_word_kneser_ney(spark, monkeypatch):
 
     def probability(before, word):
         after = {w: n for (v, w), n in pairs.items() if v == before}
-        left = sum(1 if n == 1 else upper[min(n, 3) - 1] for n in after.values()) / sum(after.values()) if after else 1
+        left = sum(upper[min(n, 3) - 1] for n in after.values()) / sum(after.values()) if after else 1
         alone = unseen + ((follows[word] - lower[min(follows[word], 3) - 1]) / len(pairs) if word in follows else 0)
-        return left * alone + ((after[word] - upper[min(after[word], 3) - 1]) / sum(after.values()) if after.get(word, 0) > 1 else 0)
+        return left * alone + ((after[word] - upper[min(after[word], 3) - 1]) / sum(after.values()) if word in after else 0)
 
     for before in ("the", "river", "<s>"):
         assert np.isclose(sum(probability(before, w) for w in [*follows, "unknown"]), 1)
