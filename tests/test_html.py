@@ -146,3 +146,12 @@ def test_damaged_markup_gives_clean_text_and_keeps_links():
 def test_a_tag_cut_off_inside_quotes_is_not_text():
     page = '<div class="absltdiv bgw"><li class="mListPrc"><a href="/p"></a><h3>Pump</h3><span class="prc cp tcur">5<a title="x>y'
     assert listing_cards(page) == [("Pump", "5", "/p")]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pandas as pd
+    from tradeloom.operators.extract import _few_pages
+    batches = [pd.DataFrame({"url": [str(i) for i in range(250)]}), pd.DataFrame({"url": []}), pd.DataFrame({"url": ["last"]})]
+    parts = list(_few_pages(iter(batches), size=100))
+    assert [len(part) for part in parts] == [100, 100, 50, 1]
+    assert [page["url"] for part in parts for page in part] == [*map(str, range(250)), "last"]
