@@ -103,6 +103,40 @@ def test_near_duplicates_find_one_word_and_one_letter_changes(spark, tmp_path):
     assert got["S", "Copper wire, roll"] == got["S", "Copper Wire Roll"] and got["S", "Copper Wire Roll"][1] == "letter" and len(got) == 11
 
 
+def test_nearest_names_equal_a_comparison_of_all_pairs_and_only_numbers_are_shuffled(spark):
+    """Made-up names of few letters, so that many are one edit apart."""
+    import random
+
+    from tradeloom.operators.near_names import nearest_names
+
+    def one_letter(a, b):
+        if len(a) == len(b):
+            return len(a) >= 4 and sum(x != y for x, y in zip(a, b)) == 1
+        a, b = sorted((a, b), key=len)
+        return len(a) >= 4 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+    def edits(a, b):
+        a, b = a.split(" "), b.split(" ")
+        short, long = sorted((a, b), key=len)
+        if len(long) >= 3 and any(long[:i] + long[i + 1:] == short for i in range(len(long))):
+            yield True
+        rests = [(a[:i] + a[i + 1:] == b[:j] + b[j + 1:], a[i], b[j]) for i in range(len(a)) for j in range(len(b))]
+        if any(same and one_letter(x, y) and (x + y).isalpha() for same, x, y in rests):
+            yield False
+
+    rng = random.Random(4)
+    words = ["".join(rng.choice("ab\u00e9") for _ in range(rng.choice((2, 4, 5)))) for _ in range(12)] + ["aaa5", "aaa6"]
+    names = sorted({(scope, " ".join(sorted(rng.choices(words, k=rng.choice((1, 2, 3)))))) for scope in (-7, 7) for _ in range(150)})
+    places = {name: place for place, name in enumerate(names)}
+    expected = set()
+    for (scope, a), place in places.items():
+        near = [(other, of_word) for (of, b), other in places.items() if of == scope and a != b for of_word in edits(a, b)]
+        if near:
+            expected.add((place, *max(near)))
+    found = nearest_names(spark.createDataFrame([(*name, place) for name, place in places.items()], "scope long, name string, place long"))
+    assert len(expected) > 100 and set(map(tuple, found.collect())) == expected
+
+
 def test_review_sample_is_reproducible(spark, data_root):
     from tradeloom.plans.estimates import review_sample
 

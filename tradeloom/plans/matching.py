@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.text import trim_spaces
 from tradeloom.operators.graph import connected_components
 from tradeloom.operators.leaf_titles import assign_leaves, labelled_titles, learn_leaves
+from tradeloom.operators.near_names import nearest_names
 from tradeloom.session import cut_lineage, scratch_path
 from tradeloom.sources.tables import read_table
 
@@ -37,40 +38,13 @@ def name_signature(col: str = "product"):
     return F.array_join(F.array_sort(tokens), " ")
 
 
-def _edits(signature: str):
-    """Keys under which signatures one edit apart meet. Keys of the same text meet if one is a whole signature (``full``) and
-    the other an edited one, or if both have a letter blanked out at the same place (``blank``).
-
-    An edit leaves out one word of three or more, or changes one letter of a word of four or more letters; numbers and
-    sizes tell products apart and stay.
-    """
-    words = F.split(signature, " ")
-
-    def rest(i):
-        return F.array_join(F.filter(words, lambda _, j: j != i), " ")
-
-    def key(kind, role, text):
-        return F.struct(F.lit(kind).alias("kind"), F.lit(role).alias("role"), text.alias("key"))
-
-    def letters(word, i):
-        def at(role, text):
-            return F.transform(F.sequence(F.lit(1), F.char_length(word)), lambda n: key("letter", role, F.concat(rest(i), F.lit("|"), text(n))))
-
-        before, after = lambda n: F.substring(word, F.lit(1), n - 1), lambda n: F.substring(word, n + 1, F.char_length(word))
-        edited = F.concat(at("edited", lambda n: F.concat(before(n), after(n))), at("blank", lambda n: F.concat(before(n), F.lit("?"), after(n))))
-        return F.when(word.rlike(r"^\p{L}{4,}$"), F.concat(edited, F.array(key("letter", "full", F.concat(rest(i), F.lit("|"), word))))).otherwise(F.array())
-
-    without = F.when(F.size(words) >= 3, F.transform(words, lambda _, i: key("word", "edited", rest(i)))).otherwise(F.array())
-    return F.concat(F.array(key("word", "full", F.col(signature))), without, F.flatten(F.transform(words, letters)))
-
-
 def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names within one sub-category that are near copies of others: equal up to word order, case, punctuation and
     padding (the same ``signature``), or one word longer or shorter, or one letter apart.
 
     One row for each distinct name with the number of name variants of its signature and the listing rows carrying it.
     ``near_signature`` is the most listed signature one edit away, and ``change`` says whether a word or a letter differs.
-    Edited forms of every signature are grouped by aggregates; no pairs of names are formed within a group.
+    Edited forms of every signature meet by their hashes; no pairs of names are formed.
     """
     rows = _listings(spark, data_dir).select(
         trim_spaces("category").alias("category"), trim_spaces("sub_category").alias("sub_category"),
@@ -79,30 +53,18 @@ def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     per_name = cut_lineage(rows.groupBy("category", "sub_category", "signature", "product").agg(F.count("*").alias("listings")))
     scope = ["category", "sub_category"]
     signatures = per_name.groupBy(*scope, "signature").agg(F.count("*").alias("variants"), F.sum("listings").alias("n"))
-    keyed = signatures.select(*scope, F.struct("n", "signature").alias("s"), F.explode(F.array_distinct(_edits("signature"))).alias("e")).select(*scope, "s", "e.*")
-
-    def best(role):
-        return F.max(F.when(F.col("role") == role, F.col("s")))
-
-    met = keyed.groupBy(*scope, "kind", "key").agg(
-        best("full").alias("full"), best("edited").alias("edited"), best("blank").alias("most"),
-        F.min(F.when(F.col("role") == "blank", F.col("s"))).alias("least"))
-    # Both sides of each meeting learn of the most listed one on the other side.
-    all_roles = keyed.withColumnRenamed("kind", "_kind").withColumnRenamed("key", "_key").select(*[F.col(c).alias(f"_{c}") for c in scope], "_kind", "_key", "role", "s")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*scope, "kind", "key")]
-    other = F.when(F.col("role") == "full", F.col("edited")).when(F.col("role") == "edited", F.col("full")).when(
-        F.col("s") == F.col("most"), F.col("least")).otherwise(F.col("most"))
-    links = met.filter("(full IS NOT NULL AND edited IS NOT NULL) OR most <> least").join(all_roles, same)
-    links = links.withColumn("_other", other).filter("_other IS NOT NULL AND _other.signature <> s.signature")
-    near = links.groupBy(*scope, F.col("s.signature").alias("signature")).agg(F.max(F.struct("_other.n", "_other.signature", "kind")).alias("_near"))
-
-    def by_signature(left, right):
-        named = right.select(*[F.col(c).alias(f"_{c}") for c in (*scope, "signature")], *[c for c in right.columns if c not in (*scope, "signature")])
-        return left.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*scope, "signature")], "left").drop(*[f"_{c}" for c in (*scope, "signature")])
-
-    found = by_signature(by_signature(per_name, signatures.drop("n")), near).filter("variants >= 2 OR _near IS NOT NULL")
-    return found.select(*scope, "product", "signature", "variants", "listings",
-                        F.col("_near.signature").alias("near_signature"), F.col("_near.kind").alias("change"))
+    # Written once, so that places stay the same. They grow with the listings, then with the signature.
+    signatures = cut_lineage(signatures.orderBy("n", "signature").withColumn("place", F.monotonically_increasing_id()))
+    # Hashing skips nulls, so each column tells if it is one.
+    scope_number = F.xxhash64(*[part for c in scope for part in (F.col(c), F.col(c).isNull())])
+    near = nearest_names(signatures.select(scope_number.alias("scope"), F.col("signature").alias("name"), "place"))
+    other = signatures.select(F.col("place").alias("near"), F.col("signature").alias("near_signature"))
+    change = F.when(F.col("of_word"), "word").otherwise("letter").alias("change")
+    near = near.join(other, "near").select("place", "near_signature", change)
+    known = signatures.join(near, "place", "left").filter("variants >= 2 OR near_signature IS NOT NULL")
+    known = known.select(*[F.col(c).alias(f"_{c}") for c in (*scope, "signature")], "variants", "near_signature", "change")
+    found = per_name.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*scope, "signature")])
+    return found.select(*scope, "product", "signature", "variants", "listings", "near_signature", "change")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
