@@ -137,6 +137,21 @@ def test_nearest_names_equal_a_comparison_of_all_pairs_and_only_numbers_are_shuf
     assert len(expected) > 100 and set(map(tuple, found.collect())) == expected
 
 
+def test_leaf_model_does_not_repeat_clues_for_every_sub_category(spark):
+    """Made-up titles: the same traits in more sub-categories add leaves, but no clues."""
+    from tradeloom.operators.leaf_titles import assign_leaves, learn_leaves
+
+    def model(sub_categories):
+        rows = [(0, "C", f"Pumps{n}", f"{trait} Pumps{n}", f"Apex {trait} Pumps{n}") for n in range(sub_categories) for trait in ("Brass", "Steel")]
+        return learn_leaves(spark.createDataFrame(rows, "listing_id long, category string, sub_category string, leaf string, product string"))
+
+    few, many = model(2), model(20)
+    assert (few[0].count(), many[0].count()) == (4, 40)
+    assert few[1].count() == many[1].count() > 0
+    asked = spark.createDataFrame([(1, "C", "Pumps7", "New steel Pumps7"), (2, "C", "Pumps8", "brass")], "listing_id long, category string, sub_category string, product string")
+    assert sorted(map(tuple, assign_leaves(asked, many).collect())) == [(1, "Steel Pumps7"), (2, "Brass Pumps8")]
+
+
 def test_review_sample_is_reproducible(spark, data_root):
     from tradeloom.plans.estimates import review_sample
 

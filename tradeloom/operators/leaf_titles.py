@@ -42,7 +42,7 @@ def _clues(rows: DataFrame, *keep: str) -> DataFrame:
 def learn_leaves(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(leaves, speaks_for) from (listing_id, category, sub_category, leaf, product) rows.
 
-    ``leaves`` has each leaf's part in the score for being common; ``speaks_for`` has how strongly a clue speaks for a leaf.
+    ``leaves`` has each leaf's part in the score for being common; ``speaks_for`` has how strongly a clue speaks for a trait.
     """
     rows = labelled.withColumn("trait", F.array_join(own_words("leaf"), " "))
     counted = rows.groupBy(*SCOPE, "leaf", "trait").agg(F.count("*").alias("n"))
@@ -55,14 +55,17 @@ def learn_leaves(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     usual = (F.col("of_trait") + 0.5) / F.col("total")
     strength = F.log((F.col("both") + 2 * usual) / (F.col("of_clue") + 2) / usual)
     known = pairs.join(clues, "clue").join(traits, "trait").join(F.broadcast(total), F.lit(True)).select("clue", "trait", strength.alias("strength"))
-    return leaves, leaves.join(known.filter("strength > 0"), "trait").select(*SCOPE, "leaf", "common", "clue", "strength")
+    return leaves, known.filter("strength > 0")
 
 
 def assign_leaves(rows: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
     """(listing_id, leaf) for rows of (listing_id, category, sub_category, product). Rows without a known sub-category get
     the most common leaf of all."""
     leaves, speaks_for = model
-    found = _clues(rows, "listing_id", *SCOPE).join(speaks_for, [*SCOPE, "clue"])
+    # Clues are paired with the few leaves of their own sub-category, not with every leaf of the traits they speak for.
+    clues = _clues(rows, "listing_id", *SCOPE)
+    heard = clues.select(*SCOPE, "clue").distinct().join(leaves.select(*SCOPE, "leaf", "trait", "common"), SCOPE).join(speaks_for, ["clue", "trait"])
+    found = clues.join(heard, [*SCOPE, "clue"])
     score = F.col("common") + F.col("strength") * F.pow(F.lit(LATER), "place")
     best = found.groupBy("listing_id").agg(F.max(F.struct(score.alias("score"), "leaf")).alias("_best"))
     usual = leaves.groupBy(*SCOPE).agg(F.max(F.struct(F.col("common").alias("score"), "leaf")).alias("_usual"))
