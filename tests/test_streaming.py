@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.schemas import FETCH_LOG, struct
 from tradeloom.streaming.catalog import live_catalog_stream, live_products
-from tradeloom.streaming.jobs import batch_completion_stream
+from tradeloom.streaming.jobs import batch_completion_stream, first_seen, first_seen_stream
 from tradeloom.streaming.keyed_table import KeyedTable
 from tradeloom.streaming.windows import ResponseWindows
 
@@ -129,3 +129,15 @@ def test_windows_repeated_after_a_stop_count_once(spark, tmp_path):
     windows.take(batch((5, at(1, 19)), (6, at(1, 18))), 2)
     windows.finish()
     assert sorted((r.window_start, r.responses) for r in windows.closed().collect()) == [(at(1, 0), 2), (at(1, 10), 2), (at(2, 10), 1)]
+
+
+def test_listing_batches_can_land_alone_or_packed_in_one_file(spark, tmp_path):
+    landing, table, progress = (str(tmp_path / n) for n in ("landing", "table", "progress"))
+    record = '{"category":"c","sub_category":"s","sub_sub_category":"l","product":"p","price":"5","url":"u"%s}'
+    alone = tmp_path / "landing/run=2026-01-03/batch-1.jsonl"
+    alone.parent.mkdir(parents=True)
+    alone.write_text("[\n" + record % "" + "\n]\n")
+    packed = [record % f',"feed_file":"run=2026-01-0{day}/batch-1.jsonl"' for day in (2, 4)]
+    (tmp_path / "landing/packed.json").write_text("\n".join(packed) + "\n")
+    first_seen_stream(spark, landing, table, progress).awaitTermination()
+    assert [(r.product, r.first_run, r.runs) for r in first_seen(spark, table).collect()] == [("p", dt.date(2026, 1, 2), 3)]
