@@ -67,6 +67,8 @@ def test_classifier_learns_within_a_null_category(spark):
     model = classifier.train(spark.createDataFrame(rows, "category STRING, sub_category STRING, sub_sub_category STRING, product STRING"))
     asked = spark.createDataFrame([(1, None, "Pumps", "steel")], "id LONG, category STRING, sub_category STRING, product STRING")
     assert classifier.predict(model, asked, "id").first().predicted_leaf == "Steel"
+    # Rows that meet every name of a large sub-category hold numbers only.
+    assert {field.dataType.simpleString() for field in model["counts"].schema} == {"bigint"}
 
 
 def test_resumed_crawl_takes_each_leaf_from_the_run_that_found_it_first(spark, sf001, tmp_path):

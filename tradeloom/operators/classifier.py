@@ -1,6 +1,6 @@
 """Assign a leaf category to a product name: multinomial naive Bayes over name tokens, per sub-category.
 
-The model is a table, not an object on the Spark driver: token counts per (category, sub_category, leaf, token), and
+The model is a table, not an object on the Spark driver: token counts per leaf of a sub-category, and
 per leaf its listing count and token total. Prediction joins a listing's tokens to the counts of its own
 sub-category, so only leaves that share a token with the name are scored (a sub-category's most frequent leaf
 stands in when none does), and the best leaf is picked with an aggregate. Everything is joins and aggregates, so
@@ -8,11 +8,14 @@ model size and scoring work grow with the data across the cluster, never on one
 
 Score of leaf ``l`` for a name with tokens ``t1..tn`` in sub-category ``s`` (add-one smoothing, vocabulary ``V_s``):
 ``log(D_l / D_s) + sum_i log(c(t_i, l) + 1) - n * log(T_l + V_s)``.
+
+A name meets many leaves of a large sub-category, so those rows hold no text: sub-categories, leaves and tokens go by
+64-bit hashes until the leaf's score is known.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCOPE = ("category", "sub_category")
@@ -27,17 +30,21 @@ def name_tokens(col: str = "product", url: str | None = None):
     return F.concat(words, F.coalesce(link, F.array().cast("array<string>")))
 
 
+def _hash(*cols: str) -> Column:
+    """Hashing skips nulls, so each column tells if it is one."""
+    return F.xxhash64(*[part for c in cols for part in (F.col(c), F.col(c).isNull())])
+
+
 def train(labelled: DataFrame, leaf: str = "sub_sub_category") -> dict[str, DataFrame]:
     """Model tables from (category, sub_category, leaf, product) rows."""
     docs = labelled.select(*SCOPE, F.col(leaf).alias("leaf"), name_tokens().alias("_tokens"))
-    counts = docs.select(*SCOPE, "leaf", F.explode("_tokens").alias("token")).groupBy(*SCOPE, "leaf", "token") \
-        .agg(F.count("*").alias("c"))
-    leaves = docs.groupBy(*SCOPE, "leaf").agg(F.count("*").alias("d_l"),
-                                              F.sum(F.size("_tokens")).alias("t_l"))
-    vocabulary = counts.groupBy(*SCOPE).agg(F.count_distinct("token").alias("v_s")).alias("v")
-    totals = leaves.groupBy(*SCOPE).agg(F.sum("d_l").alias("d_s")).alias("t")
-    scope = vocabulary.join(totals, _eq("v", "t", SCOPE)).select("v.*", "d_s")
-    return {"counts": counts, "leaves": leaves, "scope": scope}
+    words = docs.select(_hash(*SCOPE).alias("scope"), _hash(*SCOPE, "leaf").alias("leaf_id"), F.explode("_tokens").alias("_word"))
+    counts = words.groupBy("scope", "leaf_id", F.xxhash64("scope", "_word").alias("token")).agg(F.count("*").alias("c"))
+    leaves = docs.groupBy(*SCOPE, "leaf").agg(F.count("*").alias("d_l"), F.sum(F.size("_tokens")).alias("t_l"))
+    leaves = leaves.withColumns({"scope": _hash(*SCOPE), "leaf_id": _hash(*SCOPE, "leaf")})
+    vocabulary = counts.groupBy("scope").agg(F.count_distinct("token").alias("v_s"))
+    scope = vocabulary.join(leaves.groupBy("scope").agg(F.sum("d_l").alias("d_s")), "scope")
+    return {"counts": counts.select("leaf_id", "token", "c"), "leaves": leaves, "scope": scope}
 
 
 def _eq(left: str, right: str, cols):
@@ -51,17 +58,13 @@ def _eq(left: str, right: str, cols):
 def predict(model: dict[str, DataFrame], rows: DataFrame, id_col: str) -> DataFrame:
     """(id, predicted_leaf, confidence) for rows with (id, category, sub_category, product, url)."""
     toks = rows.select(id_col, *SCOPE, name_tokens().alias("_tokens")).withColumn("_n", F.size("_tokens"))
-    occ = toks.select(id_col, *SCOPE, "_n", F.explode("_tokens").alias("token")).alias("o")
-    c = model["counts"].alias("c")
-    hits = occ.join(c, _eq("o", "c", SCOPE) & (F.col("o.token") == F.col("c.token"))).select(
-        "o.*", F.col("c.leaf").alias("leaf"), F.log(F.col("c.c") + 1).alias("_w"))
-    matched = hits.groupBy(id_col, *SCOPE, "_n", "leaf").agg(F.sum("_w").alias("_w")).alias("h")
-    leaves = model["leaves"].alias("m").join(model["scope"].alias("s"), _eq("m", "s", SCOPE))
-    leaves = leaves.select("m.*", "v_s", "d_s").alias("l")
+    words = toks.select(id_col, "_n", _hash(*SCOPE).alias("scope"), F.explode("_tokens").alias("_word"))
+    hits = words.select(id_col, "_n", F.xxhash64("scope", "_word").alias("token")).join(model["counts"], "token")
+    matched = hits.groupBy(id_col, "_n", "leaf_id").agg(F.sum(F.log(F.col("c") + 1)).alias("_w"))
+    leaves = model["leaves"].join(model["scope"], "scope").select("leaf_id", "leaf", "d_l", "t_l", "v_s", "d_s")
     # Only leaves that share a token with the name are scored.
-    prior = F.log(F.col("l.d_l") / F.col("l.d_s")) - F.col("h._n") * F.log(F.col("l.t_l") + F.col("l.v_s"))
-    scored = matched.join(leaves, _eq("h", "l", SCOPE) & F.col("h.leaf").eqNullSafe(F.col("l.leaf"))).select(
-        F.col(f"h.{id_col}").alias(id_col), F.col("h.leaf").alias("leaf"), (F.col("_w") + prior).alias("s"))
+    prior = F.log(F.col("d_l") / F.col("d_s")) - F.col("_n") * F.log(F.col("t_l") + F.col("v_s"))
+    scored = matched.join(leaves, "leaf_id").select(id_col, "leaf", (F.col("_w") + prior).alias("s"))
     best_prior = model["leaves"].withColumn("_r", F.row_number().over(
         Window.partitionBy(*SCOPE).orderBy(F.col("d_l").desc(), "leaf"))).filter("_r = 1").alias("b")
     fallback = toks.alias("n").join(best_prior, _eq("n", "b", SCOPE)).select(

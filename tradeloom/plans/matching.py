@@ -77,18 +77,20 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a leaf category for every listing whose leaf is missing (null or empty), from a naive Bayes model
-    of product-name tokens learned on the listings that have one, within the same sub-category."""
+    of product-name tokens learned on the listings that have one, within the same sub-category. A name that is listed
+    many times in a sub-category is scored once."""
     from tradeloom.operators.classifier import predict, train
 
     rows = _labelled(spark, data_dir)
     training = rows.filter("_labelled").select("category", "sub_category", "sub_sub_category", "product", "url") \
         .distinct()
     model = train(training)
-    todo = rows.filter(~F.col("_labelled")).withColumn("_id", F.monotonically_increasing_id())
-    # Row ids are fixed by writing the rows once, since they are read by two branches of the plan.
-    todo = cut_lineage(todo.select("_id", "category", "sub_category", "product", "url"))
-    pred = predict(model, todo, "_id")
-    return todo.join(pred, "_id").select("category", "sub_category", "product", "url", "predicted_leaf", "confidence")
+    todo = rows.filter(~F.col("_labelled")).select("category", "sub_category", "product", "url")
+    scope = ["category", "sub_category", "product"]
+    # Name ids are fixed by writing the names once, since they are read by two branches of the plan.
+    names = cut_lineage(todo.select(*scope).distinct().withColumn("_id", F.monotonically_increasing_id()))
+    named = names.join(predict(model, names, "_id"), "_id").select(*[F.col(c).alias(f"_{c}") for c in scope], "predicted_leaf", "confidence")
+    return todo.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in scope]).select(*todo.columns, "predicted_leaf", "confidence")
 
 
 def leaf_classifier_accuracy(spark: SparkSession, data_dir: str, holdout: float = 0.2, seed: int = 11) -> float:
