@@ -155,3 +155,18 @@ def test_pages_are_parsed_a_few_at_a_time():
     parts = list(_few_pages(iter(batches), size=100))
     assert [len(part) for part in parts] == [100, 100, 50, 1]
     assert [page["url"] for part in parts for page in part] == [*map(str, range(250)), "last"]
+
+
+def test_only_a_few_bodies_of_an_arrow_batch_become_strings():
+    import pyarrow as pa
+    from tradeloom.operators.extract import _few_pages
+    batch = pa.RecordBatch.from_pydict({"request_id": [*range(249), None], "html": ["<p>"] * 250})
+    parts = _few_pages(iter([batch]), size=100)
+    assert [len(part) for part in parts] == [100, 100, 50]
+    assert list(_few_pages(iter([batch]), size=249))[1] == [{"request_id": None, "html": "<p>"}]
+
+
+def test_links_are_resolved_where_cards_are_parsed(spark):
+    pages = spark.createDataFrame([("u1", LISTING_PAGE)], "url STRING, html STRING")
+    rows = listing_page_rows(pages, link_base="https://b2b.example/impcat/").orderBy("position").collect()
+    assert [(r.url, r.link) for r in rows] == [("/p/1", "https://b2b.example/p/1"), ("", "https://b2b.example/impcat/")]
